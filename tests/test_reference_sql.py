@@ -1,0 +1,19 @@
+"""Every job that has reference SQL returns exactly the SQL's rows at sf0.01."""
+
+from __future__ import annotations
+
+import pytest
+
+from shelfwise.plans import warehouse as wh
+from shelfwise.plans.sql import load_reference_sql
+
+from .compare import assert_same
+
+SQL = load_reference_sql()
+
+
+@pytest.mark.parametrize("name", sorted(n for n in SQL if hasattr(wh, f"run_{n}")))
+def test_job_matches_reference_sql(spark, data_root, name):
+    location = f"{data_root}/sf0.01"
+    result = getattr(wh, f"run_{name}")(spark, location)
+    assert_same(result, SQL[name], location)
