@@ -41,13 +41,17 @@ def stg_dim_order_items(order_items_raw: DataFrame) -> DataFrame:
                                   "unit_price", "discount_amount", "source_system")
 
 
-def stg_fact_sales(orders_raw: DataFrame) -> DataFrame:
-    """Order rows with the calendar date of the order added."""
+def stg_fact_sales(orders_raw: DataFrame, keep_load_time: bool = False) -> DataFrame:
+    """Order rows with the calendar date of the order added.
+
+    ``keep_load_time`` keeps ``ingestion_date`` last, for merges by load time.
+    """
     return orders_raw.select(
         "order_id", "customer_id",
         F.col("order_timestamp").cast("date").alias("order_date"),
         "order_timestamp", "order_status", "payment_method", "shipping_city",
-        "store_id", "shipping_country", "total_order_amount", "source_system")
+        "store_id", "shipping_country", "total_order_amount", "source_system",
+        *(["ingestion_date"] if keep_load_time else []))
 
 
 def stg_fact_inventory(inventory_raw: DataFrame) -> DataFrame:
