@@ -3,13 +3,20 @@
 ``ntile(b) OVER (ORDER BY x)`` has no partition key, so Spark moves every row
 to one task. The functions here compute the same buckets in a distributed way:
 
-1. range-partition the rows on the full sort key (Spark samples the split
-   points) and sort each partition locally;
-2. number the rows within each partition and count each partition, a table
-   with one row per partition;
-3. add to every row the number of rows in earlier partitions, giving its
-   global position ``r`` (the small per-partition table is broadcast; its size
-   is bounded by the partition count, not by the data).
+1. draw a sample of bounded size, sort it on the driver and take cut points
+   that split the sort order into ranges of similar size;
+2. give every row the index of its range with a balanced tree of
+   comparisons against the cut points (a pure expression, so every task
+   computes the same range for a row, on any retry);
+3. number the rows within each range (a window partitioned by range) and
+   count each range, a table with one row per range;
+4. add to every row the number of rows in earlier ranges, giving its global
+   position ``r`` (the per-range table is broadcast; its size is bounded by
+   the number of ranges, not by the data).
+
+Positions are exact whatever the sample: the sample only decides how even
+the ranges are. Ties on the metric are split by the key, so a metric with few
+distinct values still spreads over many ranges.
 
 For ``n`` rows and ``b`` buckets let ``k = n div b``, ``m = n mod b`` and
 ``c = m (k + 1)``. The first ``m`` buckets hold ``k + 1`` rows, the rest ``k``,
@@ -19,39 +26,124 @@ so the bucket is ``(r - 1) div (k + 1) + 1`` when ``r <= c`` and
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
+
+# A sort component: (column, ascending). Ascending sorts NULL last and
+# descending sorts NULL first, i.e. NULL ranks as the largest value.
+SortSpec = Sequence[tuple[str, bool]]
+
+
+def sort_columns(spec: SortSpec) -> list[Column]:
+    """Spark sort expressions for ``spec``."""
+    return [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_first()
+            for c, asc in spec]
+
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
+def _numeric(df: DataFrame, column: str) -> Column:
+    dtype = df.schema[column].dataType
+    value = F.col(column)
+    if isinstance(dtype, DateType):
+        return F.datediff(value, F.lit("1970-01-01").cast("date"))
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(value.cast("timestamp"))
+    return value
 
 
-def global_position(df: DataFrame, order: Sequence[Column], name: str = "position",
-                    num_partitions: int | None = None) -> DataFrame:
-    """Add ``name``: the 1-based position of each row under ``order``.
+def sort_key(df: DataFrame, spec: SortSpec) -> Column:
+    """A NULL-free struct whose natural order is the order of ``spec``.
 
-    ``order`` must be a total order (end it with a unique key) for the result
-    to be deterministic.
+    Each component becomes (NULL flag, value), negated for descending
+    components, so structs compare field by field like the sort would.
+    Components must be numeric, date or timestamp columns.
+    """
+    fields = []
+    for i, (column, ascending) in enumerate(spec):
+        value = _numeric(df, column)
+        if ascending:
+            flag, val = F.col(column).isNull(), F.coalesce(value, F.lit(0))
+        else:
+            flag, val = F.col(column).isNotNull(), F.coalesce(-value, F.lit(0))
+        fields += [flag.alias(f"n{i}"), val.alias(f"v{i}")]
+    return F.struct(*fields)
+
+
+def _literal(value, key_type: StructType) -> Column:
+    return F.struct(*[F.lit(v).cast(f.dataType).alias(f.name)
+                      for v, f in zip(value, key_type.fields)])
+
+
+def count_cuts_below(key: Column, cuts: list, key_type: StructType) -> Column:
+    """Number of cut points that ``key`` sorts strictly after (0..len(cuts)).
+
+    Built as a balanced tree of comparisons, so each row makes about
+    log2(len(cuts)) comparisons. Cut points must be sorted.
+    """
+    literals = [_literal(c, key_type) for c in cuts]
+
+    def locate(lo: int, hi: int) -> Column:
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(key > literals[mid], locate(mid + 1, hi)).otherwise(locate(lo, mid))
+
+    return locate(0, len(literals)).cast("int")
+
+
+def ranked_positions(df: DataFrame, specs: dict[str, SortSpec],
+                     rows_per_range: int = 1_000_000, max_ranges: int | None = None,
+                     sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
+    """Add, for each ``name -> spec``, column ``name``: the 1-based position
+    of the row under ``spec``, plus ``_total`` (the row count).
+
+    Each ``spec`` should end with a unique key so its order is total; rows
+    that tie completely are numbered in an arbitrary order. The input is read
+    four times whatever the number of orders: a count, one sample for all
+    cut points, one aggregation for all range sizes and the final pass, which
+    has one window (one shuffle) per order.
     """
     spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, *order)
-              .sortWithinPartitions(*order)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftrightunsigned("_mid", _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part",
-        (F.sum("_size").over(Window.orderBy("_part")
-                             .rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_before"),
-        F.sum("_size").over(Window.partitionBy()).alias("_total"),
-    ).fillna(0, subset=["_before"])
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, F.col("_before") + F.col("_local") + 1)
-            .drop("_mid", "_part", "_local", "_before"))
+    limit = max_ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = df.count()
+    pieces = max(1, min(limit, math.ceil(n / rows_per_range)))
+    keys = {name: sort_key(df, spec) for name, spec in specs.items()}
+    key_types = dict(zip(keys, df.select(*[k.alias(name) for name, k in keys.items()])
+                         .schema.fields))
+    sampled = df.select(*[k.alias(name) for name, k in keys.items()])
+    if pieces > 1 and sample_rows < n:
+        sampled = sampled.sample(fraction=sample_rows / n, seed=seed)
+    sample = sampled.collect() if pieces > 1 else []
+    ranged = df
+    for name, key in keys.items():
+        ordered = sorted(r[name] for r in sample)
+        s = len(ordered)
+        cuts = [ordered[min(s - 1, max(0, round(j * s / pieces) - 1))]
+                for j in range(1, pieces)] if s else []
+        ranged = ranged.withColumn(f"_range_{name}",
+                                   count_cuts_below(key, cuts, key_types[name].dataType))
+    per_order = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_order"), F.col(f"_range_{name}").alias("_range"))
+        for name in specs]))
+    sizes = (ranged.select(per_order.alias("_r")).select("_r.*")
+             .groupBy("_order", "_range").agg(F.count(F.lit(1)).alias("_size")))
+    before = F.sum("_size").over(Window.partitionBy("_order").orderBy("_range")
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_order", "_range", F.coalesce(before, F.lit(0)).alias("_before"))
+    out = ranged.withColumn("_total", F.lit(n).cast("long"))
+    for name, spec in specs.items():
+        local = F.row_number().over(Window.partitionBy(f"_range_{name}")
+                                    .orderBy(*sort_columns(spec)))
+        mine = (offsets.filter(F.col("_order") == name)
+                .select(F.col("_range").alias(f"_range_{name}"), f"_before"))
+        out = (out.withColumn("_local", local)
+               .join(F.broadcast(mine), f"_range_{name}")
+               .withColumn(name, F.col("_before") + F.col("_local"))
+               .drop("_local", "_before", f"_range_{name}"))
+    return out
 
 
 def bucket_of_position(position: Column, total: Column, buckets: int) -> Column:
@@ -65,10 +157,17 @@ def bucket_of_position(position: Column, total: Column, buckets: int) -> Column:
     return F.when(position <= c, first).otherwise(rest).cast("int")
 
 
-def ntile_score(df: DataFrame, order: Sequence[Column], name: str, buckets: int = 5,
-                num_partitions: int | None = None) -> DataFrame:
+def ntile_scores(df: DataFrame, specs: dict[str, SortSpec], buckets: int = 5,
+                 **ranking) -> DataFrame:
+    """Add, for each ``name -> spec``, the exact ``ntile(buckets)`` over the table."""
+    ranked = ranked_positions(df, specs, **ranking)
+    for name in specs:
+        ranked = ranked.withColumn(name, bucket_of_position(F.col(name), F.col("_total"),
+                                                            buckets))
+    return ranked.drop("_total")
+
+
+def ntile_score(df: DataFrame, spec: SortSpec, name: str, buckets: int = 5,
+                **ranking) -> DataFrame:
     """Add ``name``: the exact ``ntile(buckets)`` over the whole table."""
-    ranked = global_position(df, order, "_pos", num_partitions)
-    return (ranked.withColumn(name, bucket_of_position(F.col("_pos"), F.col("_total"),
-                                                        buckets))
-            .drop("_pos", "_total"))
+    return ntile_scores(df, {name: spec}, buckets, **ranking)

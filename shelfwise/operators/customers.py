@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_literal
-from ..functions.ranking import ntile_score
+from ..functions.ranking import ntile_score, ntile_scores
 
 SEGMENT_HIGH = "High-Value"
 SEGMENT_MEDIUM = "Medium-Value"
@@ -51,31 +51,27 @@ def customers_segmentation(sales: DataFrame, as_of: date | str, low: float = 250
                         segment_label(F.col("total_spend"), low, medium_max, high)))
 
 
-def _tie_break(key: str) -> Column:
-    return F.col(key).asc_nulls_last()
-
-
 def quantile_score(df: DataFrame, column: str, key: str = "customer_id",
                    name: str = "score", order: str = "desc", buckets: int = 5,
-                   best_high: bool = False) -> DataFrame:
+                   best_high: bool = False, **ranking) -> DataFrame:
     """Equal-count bucket 1..``buckets`` of every row over the whole table.
 
     ``order="asc"`` sorts the metric ascending with NULL last; anything else
     sorts descending with NULL first. Ties go to the lower key, NULL key last.
     The first bucket holds the rows that sort first, so with the default
     ``best_high=False`` the best rows score 1; ``best_high=True`` flips it.
-    Computed with a distributed exact ntile (no single-partition window).
+    Computed with a distributed exact ntile (no single-partition window);
+    ``ranking`` tunes it (see :func:`~shelfwise.functions.ranking.global_position`).
     """
-    metric = (F.col(column).asc_nulls_last() if order == "asc"
-              else F.col(column).desc_nulls_first())
-    scored = ntile_score(df, [metric, _tie_break(key)], name, buckets)
+    spec = [(column, order == "asc"), (key, True)]
+    scored = ntile_score(df, spec, name, buckets, **ranking)
     if best_high:
         scored = scored.withColumn(name, (F.lit(buckets + 1) - F.col(name)).cast("int"))
     return scored
 
 
 def customers_rfm(segments: DataFrame, buckets: int = 5, best_high: bool = False,
-                  fractional: bool = False) -> DataFrame:
+                  fractional: bool = False, **ranking) -> DataFrame:
     """Recency, frequency and monetary scores with their mean.
 
     Recency sorts days since the last order ascending, frequency and monetary
@@ -83,12 +79,13 @@ def customers_rfm(segments: DataFrame, buckets: int = 5, best_high: bool = False
     biggest spenders land in bucket 1. ``rfm`` is the integer mean (truncated)
     unless ``fractional``.
     """
-    scored = quantile_score(segments, "days_since_last_order", name="recency_score",
-                            order="asc", buckets=buckets, best_high=best_high)
-    scored = quantile_score(scored, "total_orders", name="frequency_score",
-                            buckets=buckets, best_high=best_high)
-    scored = quantile_score(scored, "total_spend", name="monetary_score",
-                            buckets=buckets, best_high=best_high)
+    specs = {"recency_score": [("days_since_last_order", True), ("customer_id", True)],
+             "frequency_score": [("total_orders", False), ("customer_id", True)],
+             "monetary_score": [("total_spend", False), ("customer_id", True)]}
+    scored = ntile_scores(segments, specs, buckets, **ranking)
+    if best_high:
+        scored = scored.withColumns({name: (F.lit(buckets + 1) - F.col(name)).cast("int")
+                                     for name in specs})
     total = F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")
     rfm = (total / F.lit(3.0)) if fractional else F.floor(total / F.lit(3)).cast("int")
     return scored.withColumn("rfm", rfm)
