@@ -37,14 +37,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Streaming progress and lineage cuts live below it. It is read from the
-    session; a job never invents a local folder on its own.
+    session's ``spark.checkpoint.dir``, which stays the same across
+    applications, so a restarted stream finds its progress. Where it is
+    unset, a folder below the warehouse (shared storage on a cluster) is used,
+    never a machine-local one, and the context gets it as checkpoint folder
+    if it has none.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
-        jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if jsc_dir.isDefined():
-            value = jsc_dir.get()
-    if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder")
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+            spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
