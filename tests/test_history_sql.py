@@ -12,8 +12,9 @@ from .compare import assert_same
 SQL = load_reference_sql()
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(n for n in SQL if hasattr(hist_jobs, f"run_{n}")))
-def test_history_job_matches_reference_sql(spark, data_root, name):
-    location = f"{data_root}/sf0.01"
+def test_history_job_matches_reference_sql(spark, data_root, name, folder):
+    location = f"{data_root}/{folder}"
     result = getattr(hist_jobs, f"run_{name}")(spark, location)
     assert_same(result, SQL[name], location)
