@@ -136,6 +136,18 @@ def apply_captures(customers: DataFrame, capture: Column,
     return versions if closed is None else closed.unionByName(versions)
 
 
+def as_of_capture(history: DataFrame, at: datetime | str) -> DataFrame:
+    """The history as it stood right after the capture at ``at``.
+
+    Versions opened later are dropped and versions closed later are open
+    again, which is exactly the state the captures up to ``at`` produce.
+    """
+    t = timestamp_literal(at)
+    return (history.filter(F.col("valid_from") <= t)
+            .withColumn("valid_to", F.when(F.col("valid_to") <= t, F.col("valid_to"))
+                        .otherwise(_ntz_null())))
+
+
 def scd2_history(history: DataFrame, ids: DataFrame) -> DataFrame:
     """Every version of the customers listed in ``ids`` (a ``customer_id`` column).
 

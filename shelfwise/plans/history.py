@@ -21,6 +21,7 @@ from .. import __version__
 from ..operators import history as hist
 from ..operators import staging as stg
 from ..sources.raw import RawTables
+from ..session import checkpoint_dir
 from ..sources.store import VersionedTable, Warehouse
 
 SNAPSHOTS = "snapshots"
@@ -50,21 +51,24 @@ def snapshot(table: VersionedTable, customers: DataFrame,
     """Apply ``captures`` in order to the stored history, one version each.
 
     Captures already applied are skipped, so rerunning after a stop changes
-    nothing; a new capture earlier than the last applied one is refused.
+    nothing; a new capture earlier than the last applied one is refused. All
+    pending captures are computed in one pass (cut from its lineage with a
+    checkpoint); each capture's state is then committed as a filter of it.
     """
     note = table.note() or {}
     applied = [datetime.fromisoformat(t) for t in note.get("captures", [])]
-    for at in sorted(captures):
-        if at in applied:
-            continue
-        if applied and at < max(applied):
-            raise CaptureRefused(f"capture {at} is earlier than {max(applied)}")
-        current = hist.current_state(customers, at)
-        previous = table.latest()
-        state = (hist.scd2_initial(current, at) if previous is None
-                 else hist.scd2_apply(previous, current, at))
-        applied.append(at)
-        table.commit(state, {"captures": [t.isoformat() for t in applied]})
+    pending = sorted(t for t in set(captures) if t not in applied)
+    if applied and pending and pending[0] < max(applied):
+        raise CaptureRefused(f"capture {pending[0]} is earlier than {max(applied)}")
+    if pending:
+        checkpoint_dir(customers.sparkSession)
+        capture = hist.capture_after(F.col("ingestion_date"), pending)
+        final = hist.apply_captures(customers, capture, table.latest(),
+                                    max(applied) if applied else None).checkpoint()
+        for at in pending:
+            applied.append(at)
+            table.commit(hist.as_of_capture(final, at),
+                         {"captures": [t.isoformat() for t in applied]})
     latest = table.latest()
     if latest is None:
         raise ValueError("no capture applied")

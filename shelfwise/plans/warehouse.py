@@ -11,6 +11,8 @@ tables cover, so reruns are reproducible; pass the run date in production.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -113,6 +115,17 @@ def run_dim_time(spark: SparkSession, location: str, as_of: date = PERIOD_CLOSE)
     return _wh(spark, None).publish_table(stg.stg_dim_time(spark, as_of), "dim_time", DWH)
 
 
+def _concurrently(tasks: dict[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
+    """Run independent write jobs at the same time; Spark shares the executors.
+
+    Small tables leave most task slots idle when written one after another;
+    submitted together, their stages run side by side.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def build_marts(spark: SparkSession, fact_sales: DataFrame, dim_products: DataFrame,
                 dim_order_items: DataFrame, fact_inventory: DataFrame,
                 as_of: date = PERIOD_CLOSE,
@@ -120,23 +133,32 @@ def build_marts(spark: SparkSession, fact_sales: DataFrame, dim_products: DataFr
     """Rebuild the five analytical marts from the given (stored) facts.
 
     Customer scores read the stored segmentation, so the lifetime aggregate is
-    computed once per run.
+    computed once per run. Independent marts are written concurrently.
     """
     wh = _wh(spark, warehouse)
-    out = {"monthly_sales": wh.publish_table(sales.monthly_sales(fact_sales),
-                                             "monthly_sales", DWH)}
-    segments = wh.publish_table(cust.customers_segmentation(fact_sales, as_of),
-                                "customers_segmentation", DWH)
-    out["customers_segmentation"] = segments
-    out["customers_rfm"] = wh.publish_table(cust.customers_rfm(segments),
-                                            "customers_rfm", DWH)
-    out["top_products_per_cat"] = wh.publish_table(
-        sales.top_products_per_cat(dim_products, dim_order_items),
-        "top_products_per_cat", DWH)
-    out["inventory_health"] = wh.publish_table(
-        inv.inventory_health(fact_inventory, dim_order_items, fact_sales, dim_products,
-                             as_of), "inventory_health", DWH)
-    return out
+
+    def customer_marts() -> dict[str, DataFrame]:
+        segments = wh.publish_table(cust.customers_segmentation(fact_sales, as_of),
+                                    "customers_segmentation", DWH)
+        return {"customers_segmentation": segments,
+                "customers_rfm": wh.publish_table(cust.customers_rfm(segments),
+                                                  "customers_rfm", DWH)}
+
+    done = _concurrently({
+        "monthly_sales": lambda: wh.publish_table(sales.monthly_sales(fact_sales),
+                                                  "monthly_sales", DWH),
+        "customers": customer_marts,
+        "top_products_per_cat": lambda: wh.publish_table(
+            sales.top_products_per_cat(dim_products, dim_order_items),
+            "top_products_per_cat", DWH),
+        "inventory_health": lambda: wh.publish_table(
+            inv.inventory_health(fact_inventory, dim_order_items, fact_sales, dim_products,
+                                 as_of), "inventory_health", DWH),
+    })
+    customers = done.pop("customers")
+    return {"monthly_sales": done["monthly_sales"], **customers,
+            "top_products_per_cat": done["top_products_per_cat"],
+            "inventory_health": done["inventory_health"]}
 
 
 def build_warehouse(spark: SparkSession, location: str, as_of: date = PERIOD_CLOSE,
@@ -148,8 +170,9 @@ def build_warehouse(spark: SparkSession, location: str, as_of: date = PERIOD_CLO
     """
     wh = _wh(spark, warehouse)
     views = staged(spark, location, as_of, publish=True)
-    stored = {name: wh.publish_table(views[view], name, DWH)
-              for name, view in DIMENSIONS.items()}
+    stored = _concurrently({
+        name: (lambda name=name, view=view: wh.publish_table(views[view], name, DWH))
+        for name, view in DIMENSIONS.items()})
     stored.update(build_marts(spark, stored["fact_sales"], stored["dim_products"],
                               stored["dim_order_items"], stored["fact_inventory"],
                               as_of, wh))

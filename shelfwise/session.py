@@ -40,12 +40,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     session's ``spark.checkpoint.dir``, which stays the same across
     applications, so a restarted stream finds its progress. Where it is
     unset, a folder below the warehouse (shared storage on a cluster) is used,
-    never a machine-local one, and the context gets it as checkpoint folder
-    if it has none.
+    never a machine-local one. The context gets it as checkpoint folder (for
+    ``DataFrame.checkpoint``) if it has none.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
         value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-            spark.sparkContext.setCheckpointDir(value)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(value)
     return value.rstrip("/")
