@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 from datetime import datetime
 from decimal import Decimal
 
@@ -69,18 +70,21 @@ def run_load_raw_tables(spark: SparkSession, location: str) -> DataFrame:
 
 # -- merging order batches into the sales fact ---------------------------------
 
-def upsert(table: VersionedTable, batch: DataFrame, batch_name: str) -> DataFrame:
-    """Merge one batch of order rows into the stored fact by order id.
+def upsert(table: VersionedTable, batches: list[tuple[str, DataFrame]]) -> DataFrame:
+    """Merge batches of order rows into the stored fact by order id.
 
     Batches already noted in the stored fact are skipped, so a rerun after a
-    stop changes nothing.
+    stop changes nothing. Since the latest row per order does not depend on
+    how rows are split into batches, all pending batches are merged in one
+    pass and committed as one version that notes each of them.
     """
     note = table.note() or {}
     applied = list(note.get("batches", []))
-    if batch_name not in applied:
-        rows = fact_with_load_time(batch)
+    pending = [(name, df) for name, df in batches if name not in applied]
+    if pending:
+        rows = fact_with_load_time(reduce(DataFrame.unionByName, [df for _, df in pending]))
         merged = mnt.merge_latest(table.latest(), rows, "order_id")
-        table.commit(merged, {"batches": applied + [batch_name]})
+        table.commit(merged, {"batches": applied + [name for name, _ in pending]})
     return table.latest()
 
 
@@ -100,10 +104,7 @@ def run_upsert_fact_sales(spark: SparkSession, location: str) -> DataFrame:
                    .filter(F.col("y").isNotNull()).distinct().collect())
     batches = [(f"load-year-{y}", F.year("ingestion_date") == y) for y in years]
     batches.append(("load-year-none", F.col("ingestion_date").isNull()))
-    result = None
-    for name, cond in batches:
-        result = upsert(table, orders.filter(cond), name)
-    return result
+    return upsert(table, [(name, orders.filter(cond)) for name, cond in batches])
 
 
 # -- in-place corrections --------------------------------------------------------

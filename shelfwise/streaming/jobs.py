@@ -132,7 +132,11 @@ MONTHLY_SCHEMA = StructType.fromJson({"type": "struct", "fields": [
 
 def stream_monthly_sales(spark: SparkSession, orders: DataFrame,
                          paths: StreamPaths) -> DataFrame:
-    """Keep monthly sales current; each batch refreshes the months it touched."""
+    """Keep monthly sales current; each batch refreshes the years it touched.
+
+    The result is partitioned by year: a late row rewrites its year's twelve
+    rows, nothing else.
+    """
     keys = ["year", "month"]
 
     def partial(batch: DataFrame) -> DataFrame:
@@ -149,7 +153,7 @@ def stream_monthly_sales(spark: SparkSession, orders: DataFrame,
             .cast("decimal(38,4)"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _refresh(batch, batch_id, paths, keys, keys, partial, final)
+        _refresh(batch, batch_id, paths, keys, ["year"], partial, final)
 
     _run(orders.writeStream.foreachBatch(handle), paths)
     return _read(spark, paths.output, MONTHLY_SCHEMA).select(
