@@ -94,6 +94,9 @@ def count_cuts_below(key: Column, cuts: list, key_type: StructType) -> Column:
     return locate(0, len(literals)).cast("int")
 
 
+MAX_RANGES = 512  # keeps the cut-point comparison tree small enough for code generation
+
+
 def ranked_positions(df: DataFrame, specs: dict[str, SortSpec],
                      rows_per_range: int = 1_000_000, max_ranges: int | None = None,
                      sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
@@ -107,7 +110,8 @@ def ranked_positions(df: DataFrame, specs: dict[str, SortSpec],
     has one window (one shuffle) per order.
     """
     spark = df.sparkSession
-    limit = max_ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    limit = max_ranges or max(1, min(MAX_RANGES,
+                                     int(spark.conf.get("spark.sql.shuffle.partitions"))))
     n = df.count()
     pieces = max(1, min(limit, math.ceil(n / rows_per_range)))
     keys = {name: sort_key(df, spec) for name, spec in specs.items()}

@@ -17,10 +17,15 @@ OVERSTOCKED = "Overstocked"
 
 
 def latest_reading_order() -> list[F.Column]:
-    """Newest reading first: calendar date, then time, then event id, NULL first."""
+    """Newest reading first: calendar date, then time, then event id, NULL first.
+
+    Exact repeats are interchangeable; the stock level breaks any remaining
+    tie so a recomputed task picks the same reading.
+    """
     return [F.col("inventory_date").desc_nulls_first(),
             F.col("inventory_timestamp").desc_nulls_first(),
-            F.col("inventory_event_id").desc_nulls_first()]
+            F.col("inventory_event_id").desc_nulls_first(),
+            F.col("stock_level").desc_nulls_first()]
 
 
 def latest_stock(inventory: DataFrame) -> DataFrame:

@@ -91,30 +91,47 @@ def top_products_per_cat(products: DataFrame, items: DataFrame,
 
 
 def current_rows(df: DataFrame, key: str, tie_break: tuple[str, ...] = ()) -> DataFrame:
-    """Per non-NULL ``key``, the row with the greatest ingestion_date (NULL lowest)."""
-    order = [F.col("ingestion_date").desc_nulls_last()]
-    order += [F.col(c).desc_nulls_last() for c in tie_break]
+    """Per non-NULL ``key``, the row with the greatest ingestion_date (NULL lowest).
+
+    Rows tied on the load time are told apart by ``tie_break`` and then by all
+    other columns (greatest first, NULL lowest), so a recomputed task picks
+    the same row.
+    """
+    rest = [c for c in df.columns if c not in (key, "ingestion_date", *tie_break)]
+    order = [F.col(c).desc_nulls_last() for c in ("ingestion_date", *tie_break, *rest)]
     return latest_per_key(df.filter(F.col(key).isNotNull()), [key], order)
 
 
 CUSTOMER_TIE_BREAK = ("customer_name", "email", "region", "source_system", "signup_date")
 
 
+def star_slice(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],
+               by: list, measures: list) -> DataFrame:
+    """Aggregate a fact by attributes of the dimensions it references.
+
+    Each dimension is left-joined on its key (rows without a match keep NULL
+    attributes, and NULL keys are spread instead of meeting in one task);
+    dimensions should hold one row per key, e.g. from :func:`current_rows`.
+    """
+    joined = fact
+    for dim, key in dimensions:
+        joined = left_join_on_key(joined, dim, key)
+    return joined.groupBy(*by).agg(*measures)
+
+
 def sales_by_store_city_month(sales: DataFrame, stores_raw: DataFrame) -> DataFrame:
     """Star slice: sales per store city and month, city from the current store row."""
     stores = current_rows(stores_raw, "store_id").select("store_id", "city")
-    joined = left_join_on_key(sales, stores, "store_id")
-    return (joined.groupBy("city", *year_month("order_date"))
-            .agg(*_sales_measures()))
+    return star_slice(sales, [(stores, "store_id")], ["city", *year_month("order_date")],
+                      _sales_measures())
 
 
 def sales_by_region_month(sales: DataFrame, customers_raw: DataFrame) -> DataFrame:
     """Star slice: sales per customer region and month, region as it is now."""
     customers = (current_rows(customers_raw, "customer_id", CUSTOMER_TIE_BREAK)
                  .select("customer_id", "region"))
-    joined = left_join_on_key(sales, customers, "customer_id")
-    return (joined.groupBy("region", *year_month("order_date"))
-            .agg(*_sales_measures()))
+    return star_slice(sales, [(customers, "customer_id")],
+                      ["region", *year_month("order_date")], _sales_measures())
 
 
 def sales_by_category_month(items: DataFrame, orders_raw: DataFrame,
@@ -129,12 +146,11 @@ def sales_by_category_month(items: DataFrame, orders_raw: DataFrame,
     products = current_rows(products_raw, "product_id").select("product_id", "category")
     lines = items.select("order_id", "product_id", "quantity",
                          net_line_amount().alias("_net"))
-    joined = left_join_on_key(left_join_on_key(lines, orders, "order_id"),
-                              products, "product_id")
-    return (joined.groupBy("category", *year_month("_d"))
-            .agg(F.sum("quantity").cast("bigint").alias("units"),
-                 F.sum("_net").cast("decimal(38,2)").alias("net_amount"),
-                 F.count(F.lit(1)).alias("lines")))
+    return star_slice(lines, [(orders, "order_id"), (products, "product_id")],
+                      ["category", *year_month("_d")],
+                      [F.sum("quantity").cast("bigint").alias("units"),
+                       F.sum("_net").cast("decimal(38,2)").alias("net_amount"),
+                       F.count(F.lit(1)).alias("lines")])
 
 
 def store_staffing(employees_raw: DataFrame, stores_raw: DataFrame) -> DataFrame:

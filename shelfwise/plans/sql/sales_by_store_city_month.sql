@@ -1,7 +1,8 @@
 -- Sales per current store city and month.
 WITH st AS (
   SELECT store_id, city FROM (
-    SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY ingestion_date DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY store_id ORDER BY
+        ingestion_date DESC NULLS LAST, store_name DESC NULLS LAST, city DESC NULLS LAST, country DESC NULLS LAST, manager_name DESC NULLS LAST, opening_date DESC NULLS LAST, source_system DESC NULLS LAST) AS rn
     FROM stores_raw WHERE store_id IS NOT NULL) WHERE rn = 1
 )
 SELECT st.city, CAST(year(CAST(o.order_timestamp AS DATE)) AS INTEGER) AS year,

@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from ..operators import history as hist
 from ..operators import staging as stg
 from ..sources.schemas import RAW_SCHEMAS
-from ..sources.store import Warehouse, list_children, path_exists
+from ..sources.store import Warehouse
 from ..session import checkpoint_dir
 
 
@@ -101,8 +101,9 @@ def _refresh(batch: DataFrame, batch_id: int, paths: StreamPaths, keys: list[str
     spark = batch.sparkSession
     parts = partial(batch)
     parts.write.mode("overwrite").parquet(f"{paths.state}/batch_id={batch_id}")
-    all_parts = spark.read.schema(parts.schema).parquet(
-        *[f"{paths.state}/{c}" for c in _committed(spark, paths.state)])
+    # Folders of later batches do not exist yet and a failed attempt of this
+    # batch was just overwritten, so every partial below the root is committed.
+    all_parts = spark.read.schema(parts.schema).parquet(paths.state)
     touched = parts.select(*partition_by).distinct()
     cond = [all_parts[c].eqNullSafe(touched[c]) for c in partition_by]
     scope = all_parts.join(touched, cond, "left_semi")
@@ -110,11 +111,6 @@ def _refresh(batch: DataFrame, batch_id: int, paths: StreamPaths, keys: list[str
      .partitionBy(*partition_by).parquet(paths.output))
 
 
-def _committed(spark: SparkSession, root: str) -> list[str]:
-    return [c for c in list_children(spark, root)
-            if c.startswith("batch_id=") and path_exists(spark, f"{root}/{c}/_SUCCESS")]
-
-
 def _sales_totals(parts: DataFrame, keys: list[str]) -> DataFrame:
     return (parts.groupBy(*keys)
             .agg(F.sum("amount").cast("decimal(22,2)").alias("total_sales"),
