@@ -25,7 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -95,20 +95,34 @@ def stream_negative_order_alerts(spark: SparkSession, orders: DataFrame,
 
 # -- aggregates refreshed per touched key ------------------------------------------
 
-def _refresh(batch: DataFrame, batch_id: int, paths: StreamPaths, keys: list[str],
-             partition_by: list[str], partial, final) -> None:
-    """Write the batch's partial aggregate, then recompute the touched partitions."""
+def _touched(df: DataFrame, column: str) -> Column:
+    """Predicate selecting the values of ``column`` present in ``df``.
+
+    The values are collected: they are calendar periods or bucket numbers, so
+    their count is bounded by the calendar or the bucket count, not the data.
+    """
+    values = [r[0] for r in df.select(column).distinct().collect()]
+    hit = F.col(column).isin([v for v in values if v is not None])
+    return hit | F.col(column).isNull() if None in values else hit
+
+
+def _refresh(batch: DataFrame, batch_id: int, paths: StreamPaths, partition_by: str,
+             partial, final) -> None:
+    """Write the batch's partial aggregate, then recompute the touched partitions.
+
+    Partials are partitioned by ``partition_by`` and batch id, so a replayed
+    batch overwrites its own folders and the recomputation reads only the
+    touched periods.
+    """
     spark = batch.sparkSession
-    parts = partial(batch)
-    parts.write.mode("overwrite").parquet(f"{paths.state}/batch_id={batch_id}")
-    # Folders of later batches do not exist yet and a failed attempt of this
-    # batch was just overwritten, so every partial below the root is committed.
-    all_parts = spark.read.schema(parts.schema).parquet(paths.state)
-    touched = parts.select(*partition_by).distinct()
-    cond = [all_parts[c].eqNullSafe(touched[c]) for c in partition_by]
-    scope = all_parts.join(touched, cond, "left_semi")
+    parts = partial(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).cache()
+    (parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_by, "batch_id").parquet(paths.state))
+    scope = (spark.read.schema(parts.schema).parquet(paths.state)
+             .filter(_touched(parts, partition_by)).drop("batch_id"))
     (final(scope).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(paths.output))
+     .partitionBy(partition_by).parquet(paths.output))
+    parts.unpersist()
 
 
 def _sales_totals(parts: DataFrame, keys: list[str]) -> DataFrame:
@@ -149,7 +163,7 @@ def stream_monthly_sales(spark: SparkSession, orders: DataFrame,
             .cast("decimal(38,4)"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _refresh(batch, batch_id, paths, keys, ["year"], partial, final)
+        _refresh(batch, batch_id, paths, "year", partial, final)
 
     _run(orders.writeStream.foreachBatch(handle), paths)
     return _read(spark, paths.output, MONTHLY_SCHEMA).select(
@@ -183,7 +197,7 @@ def stream_daily_store_sales(spark: SparkSession, orders: DataFrame,
         return _sales_totals(parts, keys)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _refresh(batch, batch_id, paths, keys, ["order_month"], partial, final)
+        _refresh(batch, batch_id, paths, "order_month", partial, final)
 
     _run(orders.writeStream.foreachBatch(handle), paths)
     return _read(spark, paths.output, DAILY_SCHEMA).select(
@@ -206,16 +220,17 @@ def stream_customer_history(spark: SparkSession, customers: DataFrame, paths: St
                               & F.col("ingestion_date").isNotNull())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*hist.CUSTOMER_COLUMNS).withColumn("bucket", bucket) \
-                    .withColumn("batch_id", F.lit(batch_id))
+        rows = (batch.select(*hist.CUSTOMER_COLUMNS).withColumn("bucket", bucket)
+                .withColumn("batch_id", F.lit(batch_id).cast("long")).cache())
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket", "batch_id").parquet(paths.state))
-        kept = batch.sparkSession.read.parquet(paths.state)
-        touched = rows.select("bucket").distinct()
-        scope = kept.join(touched, "bucket", "left_semi").drop("batch_id")
-        versions = hist.version_per_event(scope.drop("bucket")).withColumn("bucket", bucket)
+        kept = (batch.sparkSession.read.schema(rows.schema).parquet(paths.state)
+                .filter(_touched(rows, "bucket")))
+        versions = hist.version_per_event(kept.select(*hist.CUSTOMER_COLUMNS)) \
+            .withColumn("bucket", bucket)
         (versions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(paths.output))
+        rows.unpersist()
 
     _run(usable.writeStream.foreachBatch(handle), paths)
     schema = StructType([f for f in RAW_SCHEMAS["customers_raw"].fields]
