@@ -3,36 +3,39 @@
 ``ntile(b) OVER (ORDER BY x)`` has no partition key, so Spark moves every row
 to one task. The functions here compute the same buckets in a distributed way:
 
-1. draw a sample of bounded size, sort it on the driver and take cut points
-   that split the sort order into ranges of similar size;
-2. give every row the index of its range with a balanced tree of
-   comparisons against the cut points (a pure expression, so every task
-   computes the same range for a row, on any retry);
-3. number the rows within each range (a window partitioned by range) and
-   count each range, a table with one row per range;
-4. add to every row the number of rows in earlier ranges, giving its global
+1. Spark's range partitioner splits the sort order into contiguous ranges
+   (from a bounded sample per partition) and every range is sorted in its
+   own task, where rows are numbered;
+2. the numbered rows are written once to the checkpoint folder, so every
+   later use, and every retry, sees the same ranges;
+3. each range's size is counted, a table with one row per range, and every
+   row adds the sizes of the earlier ranges to its number, giving its global
    position ``r`` (the per-range table is broadcast; its size is bounded by
    the number of ranges, not by the data).
 
-Positions are exact whatever the sample: the sample only decides how even
-the ranges are. Ties on the metric are split by the key, so a metric with few
-distinct values still spreads over many ranges.
+Ties on the metric are split by the key, so a metric with few distinct values
+still spreads over all ranges.
 
 For ``n`` rows and ``b`` buckets let ``k = n div b``, ``m = n mod b`` and
 ``c = m (k + 1)``. The first ``m`` buckets hold ``k + 1`` rows, the rest ``k``,
 so the bucket is ``(r - 1) div (k + 1) + 1`` when ``r <= c`` and
 ``m + (r - c - 1) div k + 1`` otherwise, exactly what ``ntile`` returns.
+
+:func:`sort_key` and :func:`count_cuts_below` serve approximate scoring: a
+few cut points compared against a NULL-free struct key.
 """
 
 from __future__ import annotations
 
-import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
+from ..session import checkpoint_dir
+
 # A sort component: (column, ascending). Ascending sorts NULL last and
 # descending sorts NULL first, i.e. NULL ranks as the largest value.
 SortSpec = Sequence[tuple[str, bool]]
@@ -94,60 +97,58 @@ def count_cuts_below(key: Column, cuts: list, key_type: StructType) -> Column:
     return locate(0, len(literals)).cast("int")
 
 
-MAX_RANGES = 512  # keeps the cut-point comparison tree small enough for code generation
+_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+
+
+def global_positions(df: DataFrame, spec: SortSpec, name: str,
+                     num_ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the 1-based position of each row under ``spec``.
+
+    Spark's range partitioner splits the rows into contiguous ranges of the
+    order (from a bounded sample per partition) and each range is sorted in
+    its task; rows are numbered within their range. That numbering is
+    written once as a Parquet table in the session's checkpoint folder (a
+    lineage cut), so the per-range sizes and the rows come from the same
+    data, and a retried task never sees different ranges. Each row then adds the sizes
+    of all earlier ranges (a broadcast table with one row per range).
+    """
+    spark = df.sparkSession
+    order = sort_columns(spec)
+    ranged = (df.repartitionByRange(num_ranges, *order) if num_ranges
+              else df.repartitionByRange(*order))
+    folder = f"{checkpoint_dir(spark)}/shelfwise/ranking/{uuid.uuid4().hex}"
+    (ranged.sortWithinPartitions(*order)
+     .withColumn("_mid", F.monotonically_increasing_id())
+     .write.parquet(folder))
+    numbered = spark.read.parquet(folder)
+    part = F.shiftrightunsigned("_mid", _LOCAL_BITS)
+    sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part")
+                                 .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    local = F.col("_mid").bitwiseAND((1 << _LOCAL_BITS) - 1)
+    return (numbered.withColumn("_part", part)
+            .join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_before") + local + 1)
+            .drop("_mid", "_part", "_before"))
 
 
 def ranked_positions(df: DataFrame, specs: dict[str, SortSpec],
-                     rows_per_range: int = 1_000_000, max_ranges: int | None = None,
-                     sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
+                     num_ranges: int | None = None) -> DataFrame:
     """Add, for each ``name -> spec``, column ``name``: the 1-based position
     of the row under ``spec``, plus ``_total`` (the row count).
 
     Each ``spec`` should end with a unique key so its order is total; rows
-    that tie completely are numbered in an arbitrary order. The input is read
-    four times whatever the number of orders: a count, one sample for all
-    cut points, one aggregation for all range sizes and the final pass, which
-    has one window (one shuffle) per order.
+    that tie completely are numbered in an arbitrary order. Orders are
+    ranked one after another, each reading the previous one's materialized
+    result. ``num_ranges`` fixes the number of ranges; by default Spark uses
+    its shuffle partition count and adaptive execution merges small ranges.
     """
-    spark = df.sparkSession
-    limit = max_ranges or max(1, min(MAX_RANGES,
-                                     int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    n = df.count()
-    pieces = max(1, min(limit, math.ceil(n / rows_per_range)))
-    keys = {name: sort_key(df, spec) for name, spec in specs.items()}
-    key_types = dict(zip(keys, df.select(*[k.alias(name) for name, k in keys.items()])
-                         .schema.fields))
-    sampled = df.select(*[k.alias(name) for name, k in keys.items()])
-    if pieces > 1 and sample_rows < n:
-        sampled = sampled.sample(fraction=sample_rows / n, seed=seed)
-    sample = sampled.collect() if pieces > 1 else []
-    ranged = df
-    for name, key in keys.items():
-        ordered = sorted(r[name] for r in sample)
-        s = len(ordered)
-        cuts = [ordered[min(s - 1, max(0, round(j * s / pieces) - 1))]
-                for j in range(1, pieces)] if s else []
-        ranged = ranged.withColumn(f"_range_{name}",
-                                   count_cuts_below(key, cuts, key_types[name].dataType))
-    per_order = F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_order"), F.col(f"_range_{name}").alias("_range"))
-        for name in specs]))
-    sizes = (ranged.select(per_order.alias("_r")).select("_r.*")
-             .groupBy("_order", "_range").agg(F.count(F.lit(1)).alias("_size")))
-    before = F.sum("_size").over(Window.partitionBy("_order").orderBy("_range")
-                                 .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select("_order", "_range", F.coalesce(before, F.lit(0)).alias("_before"))
-    out = ranged.withColumn("_total", F.lit(n).cast("long"))
+    out = df
     for name, spec in specs.items():
-        local = F.row_number().over(Window.partitionBy(f"_range_{name}")
-                                    .orderBy(*sort_columns(spec)))
-        mine = (offsets.filter(F.col("_order") == name)
-                .select(F.col("_range").alias(f"_range_{name}"), f"_before"))
-        out = (out.withColumn("_local", local)
-               .join(F.broadcast(mine), f"_range_{name}")
-               .withColumn(name, F.col("_before") + F.col("_local"))
-               .drop("_local", "_before", f"_range_{name}"))
-    return out
+        out = global_positions(out, spec, name, num_ranges)
+    total = df.agg(F.count(F.lit(1)).alias("_total"))
+    return out.crossJoin(F.broadcast(total))
 
 
 def bucket_of_position(position: Column, total: Column, buckets: int) -> Column:

@@ -29,13 +29,16 @@ def test_no_python_in_marts(spark, data_root, name):
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
-def test_rfm_ranking_never_uses_one_partition(spark, raw):
+def test_rfm_ranking_keeps_rows_off_one_partition(spark, raw):
     segments = cust.customers_segmentation(stg.stg_fact_sales(raw.orders_raw), "2026-01-01")
-    ranked = cust.customers_rfm(segments, max_ranges=4, rows_per_range=100)
+    ranked = cust.customers_rfm(segments, num_ranges=4)
     ranked.count()
-    text = plan(ranked)
-    assert "SinglePartition" not in text
-    assert text.count("Window") >= 3
+    lines = plan(ranked).splitlines()
+    singles = [i for i, line in enumerate(lines) if "SinglePartition" in line]
+    # Only the per-range size tables (one row per range) meet in one partition.
+    for i in singles:
+        below = " ".join(lines[i:i + 4])
+        assert "_part" in below or "count(1)" in below, below
 
 
 def test_velocity_filter_reaches_the_scan(raw):

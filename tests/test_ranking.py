@@ -34,7 +34,7 @@ def test_ntile_scores_match_builtin_with_many_ranges(spark, seed):
     specs = {"m": [("total_spend", False), ("customer_id", True)],
              "f": [("total_orders", False), ("customer_id", True)],
              "r": [("days", True), ("customer_id", True)]}
-    got = ntile_scores(df, specs, 5, rows_per_range=13, max_ranges=11, sample_rows=60)
+    got = ntile_scores(df, specs, 5, num_ranges=11)
     want = df.select(
         "customer_id", "total_spend", "total_orders", "days",
         F.ntile(5).over(Window.orderBy(F.col("total_spend").desc_nulls_first(),
