@@ -89,19 +89,27 @@ CHURN_FEATURES = ("recency_days", "orders", "orders_90d", "orders_365d", "log_sp
 
 
 def customer_features(sales: DataFrame, cutoff: date) -> DataFrame:
-    """Order-history features per customer from orders dated before ``cutoff``."""
+    """Order-history features per customer from orders dated before ``cutoff``.
+
+    Rows are first reduced to one per (customer, order), so the counts of
+    recent orders are plain sums instead of several distinct counts (which
+    Spark would plan by copying every row once per distinct count).
+    """
     c = date_literal(cutoff)
     before = sales.filter(F.col("customer_id").isNotNull() & (F.col("order_date") < c))
+    per_order = (before.groupBy("customer_id", "order_id")
+                 .agg(F.max("order_date").alias("_date"), F.min("order_date").alias("_from"),
+                      F.sum("total_order_amount").alias("_amount")))
 
     def recent(days: int) -> Column:
-        return F.col("order_date") >= F.date_sub(c, days)
-
-    agg = before.groupBy("customer_id").agg(
-        F.max("order_date").alias("_last"), F.min("order_date").alias("_first"),
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct(F.when(recent(90), F.col("order_id"))).alias("orders_90d"),
-        F.countDistinct(F.when(recent(365), F.col("order_id"))).alias("orders_365d"),
-        F.sum("total_order_amount").alias("_spend"))
+        hit = F.col("order_id").isNotNull() & (F.col("_date") >= F.date_sub(c, days))
+        return F.when(hit, 1).otherwise(0)
+
+    agg = per_order.groupBy("customer_id").agg(
+        F.count("order_id").alias("orders"),
+        F.sum(recent(90)).alias("orders_90d"), F.sum(recent(365)).alias("orders_365d"),
+        F.sum("_amount").alias("_spend"), F.max("_date").alias("_last"),
+        F.min("_from").alias("_first"))
     return agg.select(
         "customer_id",
         F.datediff(c, F.col("_last")).cast("double").alias("recency_days"),
