@@ -163,9 +163,21 @@ def bucket_of_position(position: Column, total: Column, buckets: int) -> Column:
 
 
 def ntile_scores(df: DataFrame, specs: dict[str, SortSpec], buckets: int = 5,
-                 **ranking) -> DataFrame:
-    """Add, for each ``name -> spec``, the exact ``ntile(buckets)`` over the table."""
-    ranked = ranked_positions(df, specs, **ranking)
+                 num_ranges: int | None = None,
+                 single_task_rows: int = 1_000_000) -> DataFrame:
+    """Add, for each ``name -> spec``, the exact ``ntile(buckets)`` over the table.
+
+    The rows are counted first. Up to ``single_task_rows`` rows, a bound
+    checked on the data, Spark's own ``ntile`` sorts them in one task, which
+    is cheaper than ranging; above it the distributed ranking is used.
+    """
+    if num_ranges is None and df.count() <= single_task_rows:
+        out = df
+        for name, spec in specs.items():
+            out = out.withColumn(name, F.ntile(buckets).over(
+                Window.orderBy(*sort_columns(spec))))
+        return out
+    ranked = ranked_positions(df, specs, num_ranges)
     for name in specs:
         ranked = ranked.withColumn(name, bucket_of_position(F.col(name), F.col("_total"),
                                                             buckets))

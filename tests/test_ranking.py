@@ -20,8 +20,10 @@ def test_bucket_formula_matches_ntile(spark, n, buckets):
     assert all(r.b == r.want for r in got.collect())
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_ntile_scores_match_builtin_with_many_ranges(spark, seed):
+@pytest.mark.parametrize("seed,options", [(1, {"num_ranges": 11}), (2, {"num_ranges": 11}),
+                                          (3, {"num_ranges": 11}), (4, {"single_task_rows": 0}),
+                                          (5, {})])
+def test_ntile_scores_match_builtin(spark, seed, options):
     rng = random.Random(seed)
     rows = []
     for i in range(300):
@@ -34,7 +36,7 @@ def test_ntile_scores_match_builtin_with_many_ranges(spark, seed):
     specs = {"m": [("total_spend", False), ("customer_id", True)],
              "f": [("total_orders", False), ("customer_id", True)],
              "r": [("days", True), ("customer_id", True)]}
-    got = ntile_scores(df, specs, 5, num_ranges=11)
+    got = ntile_scores(df, specs, 5, **options)
     want = df.select(
         "customer_id", "total_spend", "total_orders", "days",
         F.ntile(5).over(Window.orderBy(F.col("total_spend").desc_nulls_first(),
