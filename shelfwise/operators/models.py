@@ -73,15 +73,6 @@ def rfm_clusters(segments: DataFrame, k: int = 4, seed: int = 7,
         distance.alias("distance_to_centre"))
 
 
-def cluster_profiles(clusters: DataFrame) -> DataFrame:
-    """Size and mean recency, frequency and spend of each cluster."""
-    return (clusters.groupBy("cluster")
-            .agg(F.count(F.lit(1)).alias("customers"),
-                 F.avg("days_since_last_order").alias("mean_days_since_last_order"),
-                 F.avg("total_orders").alias("mean_orders"),
-                 F.avg("total_spend").cast("decimal(22,2)").alias("mean_spend")))
-
-
 # -- churn risk ------------------------------------------------------------------
 
 CHURN_FEATURES = ("recency_days", "orders", "orders_90d", "orders_365d", "log_spend",
