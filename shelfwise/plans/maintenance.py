@@ -15,7 +15,8 @@ from ..operators import quality as qa
 from ..operators import staging as stg
 from ..sources.raw import RawTables, conform_batch, raw_path
 from ..sources.schemas import RAW_SCHEMAS
-from ..sources.store import VersionedTable, Warehouse, list_children, path_exists
+from ..session import checkpoint_dir
+from ..sources.store import KeyBlockTable, Warehouse, list_children, path_exists
 from .history import source_tag
 
 RAW = "raw_data"
@@ -70,22 +71,23 @@ def run_load_raw_tables(spark: SparkSession, location: str) -> DataFrame:
 
 # -- merging order batches into the sales fact ---------------------------------
 
-def upsert(table: VersionedTable, batches: list[tuple[str, DataFrame]]) -> DataFrame:
+def upsert(table: KeyBlockTable, batches: list[tuple[str, DataFrame]]) -> DataFrame:
     """Merge batches of order rows into the stored fact by order id.
 
     Batches already noted in the stored fact are skipped, so a rerun after a
     stop changes nothing. Since the latest row per order does not depend on
     how rows are split into batches, all pending batches are merged in one
-    pass and committed as one version that notes each of them.
+    pass; only the blocks of order ids they touch are read and rewritten.
     """
-    note = table.note() or {}
-    applied = list(note.get("batches", []))
+    applied = list(table.note().get("batches", []))
     pending = [(name, df) for name, df in batches if name not in applied]
     if pending:
         rows = fact_with_load_time(reduce(DataFrame.unionByName, [df for _, df in pending]))
-        merged = mnt.merge_latest(table.latest(), rows, "order_id")
-        table.commit(merged, {"batches": applied + [name for name, _ in pending]})
-    return table.latest()
+        rows = rows.filter(F.col("order_id").isNotNull())
+        staging = f"{checkpoint_dir(rows.sparkSession)}/shelfwise/merge"
+        table.merge(rows, lambda df: mnt.latest_by_key(df, "order_id"),
+                    {"batches": applied + [name for name, _ in pending]}, staging)
+    return table.read()
 
 
 def fact_with_load_time(orders: DataFrame) -> DataFrame:
@@ -99,7 +101,8 @@ def run_upsert_fact_sales(spark: SparkSession, location: str) -> DataFrame:
     Rows without a load time form a batch of their own.
     """
     orders = RawTables(spark, location).orders_raw
-    table = Warehouse(spark).versioned(f"fact_sales_current_{source_tag(location)}", DWH)
+    table = KeyBlockTable(spark, Warehouse(spark).path(
+        DWH, f"fact_sales_current_{source_tag(location)}"), "order_id")
     years = sorted(r["y"] for r in orders.select(F.year("ingestion_date").alias("y"))
                    .filter(F.col("y").isNotNull()).distinct().collect())
     batches = [(f"load-year-{y}", F.year("ingestion_date") == y) for y in years]

@@ -7,18 +7,26 @@ replace a whole table, or only the touched partitions, which Spark's output
 committer makes atomic per task and visible once the job commits.
 
 Plain Parquet has no MERGE and cannot overwrite a table that the same query
-reads. State that is updated from its own previous contents (customer history,
-corrected orders, merged facts) is therefore kept as a :class:`VersionedTable`:
-each state is written to a new version directory and readers take the newest
-version whose write committed.
+reads. State that is updated from its own previous contents is therefore kept
+in one of two forms:
+
+* :class:`VersionedTable` (customer history, corrected orders): each state is
+  written to a new version directory and readers take the newest version
+  whose write committed;
+* :class:`KeyBlockTable` (the merged sales fact): the table is partitioned
+  into blocks of consecutive keys and a merge rewrites only the blocks its
+  batch touches.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,6 +58,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created earlier in the same run."""
+    fs, hpath = _fs(spark, path)
+    fs.delete(hpath, True)
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs(spark, path)
     if not fs.exists(hpath):
@@ -166,3 +180,59 @@ class VersionedTable:
                        json.dumps(note, sort_keys=True, default=str))
         df.write.mode("overwrite").parquet(f"{self.path}/v={number:09d}")
         return number
+
+
+class KeyBlockTable:
+    """A table partitioned into blocks of consecutive key values, merged in place.
+
+    A merge reads only the blocks its batch touches, combines them with the
+    batch, and replaces those blocks (dynamic partition overwrite). The merged
+    rows are first written to a staging folder below the checkpoint folder, so
+    the table is never overwritten by a query that reads it. A note of applied
+    batches is written after the data; a merge that stops before its note is
+    simply run again, which is safe when ``combine`` is idempotent (e.g.
+    latest row per key under a total order). Keys that arrive roughly in order
+    (order ids) keep each batch to a few blocks.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str,
+                 block_size: int = 1_000_000):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.key = key
+        self.block_size = block_size
+
+    @property
+    def _note_path(self) -> str:
+        return f"{self.path}/_merge_note.json"
+
+    def note(self) -> dict:
+        if not path_exists(self.spark, self._note_path):
+            return {}
+        return json.loads(read_text(self.spark, self._note_path))
+
+    def block(self):
+        return F.floor(F.col(self.key) / F.lit(self.block_size)).cast("long")
+
+    def read(self) -> DataFrame | None:
+        if not path_exists(self.spark, self._note_path):
+            return None
+        return self.spark.read.parquet(self.path).drop("_block")
+
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame],
+              note: dict, staging_root: str) -> None:
+        """Replace the blocks ``batch`` touches with ``combine(old rows + batch)``."""
+        rows = batch.withColumn("_block", self.block())
+        blocks = [r[0] for r in rows.select("_block").distinct().collect()]
+        if path_exists(self.spark, self._note_path) and blocks:
+            old = (self.spark.read.parquet(self.path)
+                   .filter(F.col("_block").isin(blocks)).select(*rows.columns))
+            rows = old.unionByName(rows)
+        merged = combine(rows.drop("_block")).withColumn("_block", self.block())
+        staging = f"{staging_root}/{uuid.uuid4().hex}"
+        merged.write.parquet(staging)
+        (self.spark.read.parquet(staging).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_block")
+         .parquet(self.path))
+        write_text(self.spark, self._note_path, json.dumps(note, sort_keys=True))
+        remove_own_folder(self.spark, staging)

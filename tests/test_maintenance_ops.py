@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import maintenance as mnt
 from shelfwise.plans import maintenance as jobs
 from shelfwise.sources.raw import RawTables
-from shelfwise.sources.store import VersionedTable, Warehouse
+from shelfwise.sources.store import KeyBlockTable, Warehouse
 
 
 def sorted_rows(df):
@@ -23,17 +23,20 @@ def test_upsert_independent_of_batches_and_rerun(spark, data_root):
     orders = RawTables(spark, f"{data_root}/odd").orders_raw
     by_year = [(f"y{y}", orders.filter(F.year("ingestion_date") == y)) for y in range(2018, 2027)]
     by_year.append(("none", orders.filter(F.col("ingestion_date").isNull())))
-    one = VersionedTable(spark, tempfile.mkdtemp(prefix="upsert-") + "/a")
+    one = KeyBlockTable(spark, tempfile.mkdtemp(prefix="upsert-") + "/a", "order_id",
+                        block_size=500)
     for name, batch in reversed(by_year):  # newest batches first
         jobs.upsert(one, [(name, batch)])
-    whole = VersionedTable(spark, tempfile.mkdtemp(prefix="upsert-") + "/b")
+    whole = KeyBlockTable(spark, tempfile.mkdtemp(prefix="upsert-") + "/b", "order_id")
     jobs.upsert(whole, [("all", orders)])
-    assert sorted_rows(one.latest()) == sorted_rows(whole.latest())
-    version = one.latest_number()
+    merged = sorted_rows(one.read().select(*whole.read().columns))
+    assert merged == sorted_rows(whole.read())
+    note = one.note()
     jobs.upsert(one, by_year[:3])
-    assert one.latest_number() == version
-    assert one.latest().filter(F.col("order_id").isNull()).count() == 0
-    assert one.latest().groupBy("order_id").count().filter("count > 1").count() == 0
+    assert one.note() == note
+    assert sorted_rows(one.read().select(*whole.read().columns)) == merged
+    assert one.read().filter(F.col("order_id").isNull()).count() == 0
+    assert one.read().groupBy("order_id").count().filter("count > 1").count() == 0
 
 
 def test_load_raw_tables_appends_each_batch_once(spark, data_root):
