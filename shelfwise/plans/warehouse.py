@@ -54,6 +54,50 @@ def staged(spark: SparkSession, location: str, as_of: date = PERIOD_CLOSE,
     return views
 
 
+def _staging_view(spark: SparkSession, location: str, name: str) -> DataFrame:
+    return publish_view(staged(spark, location)[name], name)
+
+
+def run_stg_dim_customers(spark: SparkSession, location: str) -> DataFrame:
+    """Staging view of the customer captures."""
+    return _staging_view(spark, location, "stg_dim_customers")
+
+
+def run_stg_dim_products(spark: SparkSession, location: str) -> DataFrame:
+    """Staging view of the product rows."""
+    return _staging_view(spark, location, "stg_dim_products")
+
+
+def run_stg_dim_stores(spark: SparkSession, location: str) -> DataFrame:
+    """Staging view of the store rows."""
+    return _staging_view(spark, location, "stg_dim_stores")
+
+
+def run_stg_dim_employees(spark: SparkSession, location: str) -> DataFrame:
+    """Staging view of the employee rows."""
+    return _staging_view(spark, location, "stg_dim_employees")
+
+
+def run_stg_dim_order_items(spark: SparkSession, location: str) -> DataFrame:
+    """Staging view of the order lines."""
+    return _staging_view(spark, location, "stg_dim_order_items")
+
+
+def run_stg_fact_sales(spark: SparkSession, location: str) -> DataFrame:
+    """Staging view of the order rows with their calendar date."""
+    return _staging_view(spark, location, "stg_fact_sales")
+
+
+def run_stg_fact_inventory(spark: SparkSession, location: str) -> DataFrame:
+    """Staging view of the stock readings with date and time."""
+    return _staging_view(spark, location, "stg_fact_inventory")
+
+
+def run_stg_dim_time(spark: SparkSession, location: str) -> DataFrame:
+    """Staging view of the 5,000-day calendar ending on the default ``as_of``."""
+    return _staging_view(spark, location, "stg_dim_time")
+
+
 # Stored table -> the staging result it stores unchanged.
 DIMENSIONS = {
     "dim_customers": "stg_dim_customers",
