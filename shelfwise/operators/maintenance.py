@@ -51,15 +51,3 @@ def latest_by_key(df: DataFrame, key: str, order: str = "ingestion_date") -> Dat
     rest = [c for c in df.columns if c not in (key, order)]
     return latest_per_key(df.filter(F.col(key).isNotNull()), [key],
                           [F.col(c).desc_nulls_last() for c in [order, *rest]])
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame, key: str,
-                 order: str = "ingestion_date") -> DataFrame:
-    """Merge ``batch`` into ``current`` by ``key``: the latest ``order`` wins.
-
-    The result does not depend on how rows were split into batches, since the
-    winning row per key is the first under one total order over any split.
-    """
-    incoming = batch.select(*current.columns) if current is not None else batch
-    merged = incoming if current is None else current.unionByName(incoming)
-    return latest_by_key(merged, key, order)

@@ -97,15 +97,6 @@ class Warehouse:
         self.register(path, name, schema, bool(partition_by))
         return self.spark.table(f"{schema}.{name}")
 
-    def overwrite_partitions(self, df: DataFrame, name: str, schema: str,
-                             partition_by: tuple[str, ...]) -> None:
-        """Replace only the partitions that ``df`` holds rows for."""
-        path = self.path(schema, name)
-        (df.write.mode("overwrite").format("parquet")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).save(path))
-        self.register(path, name, schema, True)
-
     def register(self, path: str, name: str, schema: str,
                  partitioned: bool = False) -> None:
         spark = self.spark
