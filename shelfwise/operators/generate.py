@@ -170,7 +170,7 @@ def gen_inventory(spark: SparkSession, n: int, products: int, stores: int, seed:
     return _typed(rows, "inventory_raw", as_of)
 
 
-# Row counts of the reference workload, used when no size is given.
+# Default row counts of a full-size workload, used when no size is given.
 DEFAULT_SIZES = {"customers_raw": 100_000, "products_raw": 500, "stores_raw": 100,
                  "employees_raw": 10_000, "order_items_raw": 1_000_000,
                  "orders_raw": 300_000, "inventory_raw": 500_000}

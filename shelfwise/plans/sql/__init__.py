@@ -12,6 +12,6 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def load_reference_sql() -> dict[str, str]:
+def load_expected_sql() -> dict[str, str]:
     """SQL text by job name, one entry per ``<name>.sql`` file here."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

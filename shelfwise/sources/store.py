@@ -76,7 +76,7 @@ def _quote(name: str) -> str:
 
 
 class Warehouse:
-    """A root folder plus schema names, as the reference layers them."""
+    """A root folder plus schema names (raw_data, dwh, snapshots, ...)."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark

@@ -1,20 +1,20 @@
-"""Customer history jobs return exactly their reference SQL's rows at sf0.01."""
+"""Customer history jobs return exactly their expected SQL's rows at sf0.01."""
 
 from __future__ import annotations
 
 import pytest
 
 from shelfwise.plans import history as hist_jobs
-from shelfwise.plans.sql import load_reference_sql
+from shelfwise.plans.sql import load_expected_sql
 
 from .compare import assert_same
 
-SQL = load_reference_sql()
+SQL = load_expected_sql()
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(n for n in SQL if hasattr(hist_jobs, f"run_{n}")))
-def test_history_job_matches_reference_sql(spark, data_root, name, folder):
+def test_history_job_matches_expected_sql(spark, data_root, name, folder):
     location = f"{data_root}/{folder}"
     result = getattr(hist_jobs, f"run_{name}")(spark, location)
     assert_same(result, SQL[name], location)

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from shelfwise.plans import streams
-from shelfwise.plans.sql import load_reference_sql
+from shelfwise.plans.sql import load_expected_sql
 
 from .compare import assert_same
 
-SQL = load_reference_sql()
+SQL = load_expected_sql()
 
 JOBS = {
     "stream_monthly_sales": "orders_raw",
