@@ -441,11 +441,18 @@ def check_warehouse(report: DataFrame) -> DataFrame:
     return report
 
 
-def run_data_tests(spark: SparkSession, location: str) -> DataFrame:
-    """Store the sales fact and customer dimension, then run the three checks."""
+def run_data_tests(spark: SparkSession, location: str,
+                   raise_on_failure: bool = False) -> DataFrame:
+    """Store the sales fact and customer dimension, then run the three checks.
+
+    Returns (test_name, failures, status). With ``raise_on_failure`` a failed
+    check raises :class:`DataTestFailure` once the report is computed, so a
+    scheduler sees the run fail.
+    """
     raw = RawTables(spark, location)
-    return data_tests(run_fact_sales(spark, location), run_dim_customers(spark, location),
-                      raw.orders_raw, raw.customers_raw)
+    report = data_tests(run_fact_sales(spark, location), run_dim_customers(spark, location),
+                        raw.orders_raw, raw.customers_raw)
+    return check_warehouse(report) if raise_on_failure else report
 
 
 def run_table_row_counts(spark: SparkSession, location: str) -> DataFrame:

@@ -177,3 +177,18 @@ def test_negative_orders_and_reconciliations(spark):
     assert qa.reconcile_customer_count(dim, raw).collect()[0].asDict() == \
         {"dim_count": 2, "raw_count": 3}
     assert qa.reconcile_customer_count(dim, dim.union(dim)).count() == 0
+
+
+def test_data_tests_report_and_raise(spark, data_root):
+    import pytest
+
+    from shelfwise.plans import warehouse as wh
+
+    report = {r.test_name: (r.failures, r.status)
+              for r in wh.run_data_tests(spark, f"{data_root}/sf0.01").collect()}
+    assert report["reconcile_sales_total"] == (0, "pass")
+    assert report["reconcile_customer_count"] == (0, "pass")
+    assert report["negative_orders"][1] == ("fail" if report["negative_orders"][0] else "pass")
+    if report["negative_orders"][0]:
+        with pytest.raises(wh.DataTestFailure):
+            wh.run_data_tests(spark, f"{data_root}/sf0.01", raise_on_failure=True)
