@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import differs_null_safe, latest_per_key, timestamp_literal
 from ..functions.joins import left_join_on_key
+from ..functions.sequences import with_neighbour
 
 KEY = "customer_id"
 TRACKED = ("customer_name", "email", "region")
@@ -183,12 +184,26 @@ def change_counts(history: DataFrame) -> DataFrame:
                  F.max("valid_from").alias("last_valid_from")))
 
 
-def version_per_event(customers: DataFrame) -> DataFrame:
+def version_per_event(customers: DataFrame, num_ranges: int | None = None) -> DataFrame:
     """History where every loaded row is its own capture at its ``ingestion_date``.
 
     Rows loaded at the same instant for one customer collapse to the one that
     sorts first under :func:`capture_order` (that row is the state at that
-    instant). Rows with a NULL id or load time are ignored.
+    instant). Rows with a NULL id or load time are ignored. A customer may
+    have any number of load instants, so the previous state and the next
+    version are found with range-partitioned neighbours rather than a window
+    per customer: a customer holding most of the rows still spreads over many
+    tasks.
     """
-    loaded = customers.filter(F.col("ingestion_date").isNotNull())
-    return apply_captures(loaded, F.col("ingestion_date"))
+    loaded = (customers.filter(F.col(KEY).isNotNull() & F.col("ingestion_date").isNotNull())
+              .withColumn("_cap", F.col("ingestion_date")))
+    states = latest_per_key(loaded.select(*CUSTOMER_COLUMNS, "_cap"), [KEY, "_cap"],
+                            capture_order())
+    prev = with_neighbour(states, KEY, ["_cap"], list(TRACKED), "previous", "_p_", num_ranges)
+    opens = ~F.col("_p_exists") | differs_null_safe(
+        [F.col(f"_p_{c}") for c in TRACKED], [F.col(c) for c in TRACKED])
+    versions = prev.filter(opens).select(*CUSTOMER_COLUMNS, F.col("_cap").alias("valid_from"))
+    nxt = with_neighbour(versions, KEY, ["valid_from"], ["valid_from"], "next", "_n_",
+                         num_ranges)
+    return nxt.select(*CUSTOMER_COLUMNS, "valid_from",
+                      F.col("_n_valid_from").alias("valid_to"))
