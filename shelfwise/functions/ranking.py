@@ -136,7 +136,7 @@ def global_positions(df: DataFrame, spec: SortSpec, name: str,
 def ranked_positions(df: DataFrame, specs: dict[str, SortSpec],
                      num_ranges: int | None = None) -> DataFrame:
     """Add, for each ``name -> spec``, column ``name``: the 1-based position
-    of the row under ``spec``, plus ``_total`` (the row count).
+    of the row under ``spec``.
 
     Each ``spec`` should end with a unique key so its order is total; rows
     that tie completely are numbered in an arbitrary order. Orders are
@@ -147,8 +147,7 @@ def ranked_positions(df: DataFrame, specs: dict[str, SortSpec],
     out = df
     for name, spec in specs.items():
         out = global_positions(out, spec, name, num_ranges)
-    total = df.agg(F.count(F.lit(1)).alias("_total"))
-    return out.crossJoin(F.broadcast(total))
+    return out
 
 
 def bucket_of_position(position: Column, total: Column, buckets: int) -> Column:
@@ -171,17 +170,18 @@ def ntile_scores(df: DataFrame, specs: dict[str, SortSpec], buckets: int = 5,
     checked on the data, Spark's own ``ntile`` sorts them in one task, which
     is cheaper than ranging; above it the distributed ranking is used.
     """
-    if num_ranges is None and df.count() <= single_task_rows:
+    n = df.count()
+    if num_ranges is None and n <= single_task_rows:
         out = df
         for name, spec in specs.items():
             out = out.withColumn(name, F.ntile(buckets).over(
                 Window.orderBy(*sort_columns(spec))))
         return out
     ranked = ranked_positions(df, specs, num_ranges)
+    total = F.lit(n).cast("long")
     for name in specs:
-        ranked = ranked.withColumn(name, bucket_of_position(F.col(name), F.col("_total"),
-                                                            buckets))
-    return ranked.drop("_total")
+        ranked = ranked.withColumn(name, bucket_of_position(F.col(name), total, buckets))
+    return ranked
 
 
 def ntile_score(df: DataFrame, spec: SortSpec, name: str, buckets: int = 5,

@@ -20,6 +20,20 @@ def negative_orders(sales: DataFrame) -> DataFrame:
             .select("order_id", "total_order_amount"))
 
 
+def _side_by_side(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Two one-row, one-column results as one row with two columns.
+
+    Both are stacked (a union) and folded by one global aggregate, so no join
+    is needed.
+    """
+    a, b = names
+    stacked = (left.select(F.lit(a).alias("_side"), F.col(left.columns[0]).alias("_v"))
+               .unionByName(right.select(F.lit(b).alias("_side"),
+                                         F.col(right.columns[0]).alias("_v"))))
+    return stacked.agg(F.max(F.when(F.col("_side") == a, F.col("_v"))).alias(a),
+                       F.max(F.when(F.col("_side") == b, F.col("_v"))).alias(b))
+
+
 def reconcile_sales_total(fact: DataFrame, raw: DataFrame,
                           column: str = "total_order_amount",
                           null_safe: bool = False) -> DataFrame:
@@ -28,8 +42,8 @@ def reconcile_sales_total(fact: DataFrame, raw: DataFrame,
     By default a NULL sum (an empty side) never fails, as in a plain ``<>``
     comparison; ``null_safe=True`` treats NULL as a value.
     """
-    both = (fact.agg(F.sum(column).alias("fact_amount"))
-            .crossJoin(raw.agg(F.sum(column).alias("raw_amount"))))
+    both = _side_by_side(fact.agg(F.sum(column)), raw.agg(F.sum(column)),
+                         ("fact_amount", "raw_amount"))
     a, b = F.col("fact_amount"), F.col("raw_amount")
     return both.filter(~a.eqNullSafe(b) if null_safe else a != b)
 
@@ -37,8 +51,8 @@ def reconcile_sales_total(fact: DataFrame, raw: DataFrame,
 def reconcile_customer_count(dim: DataFrame, raw: DataFrame,
                              key: str = "customer_id") -> DataFrame:
     """One row (dim_count, raw_count) when the distinct key counts differ."""
-    both = (dim.agg(F.countDistinct(key).alias("dim_count"))
-            .crossJoin(raw.agg(F.countDistinct(key).alias("raw_count"))))
+    both = _side_by_side(dim.agg(F.countDistinct(key)), raw.agg(F.countDistinct(key)),
+                         ("dim_count", "raw_count"))
     return both.filter(F.col("dim_count") != F.col("raw_count"))
 
 
