@@ -90,7 +90,9 @@ class Warehouse:
                       partition_by: tuple[str, ...] = ()) -> DataFrame:
         """Replace a stored table with ``df`` and return it read back."""
         path = self.path(schema, name)
-        writer = df.write.mode("overwrite").format("parquet")
+        # Static overwrite: the whole table is replaced, stale partitions too.
+        writer = (df.write.mode("overwrite").format("parquet")
+                  .option("partitionOverwriteMode", "static"))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)

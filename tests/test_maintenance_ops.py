@@ -78,3 +78,12 @@ def test_update_where_leaves_null_keys_and_others(spark):
     by_set = mnt.update_where_in(df, "order_id", ids, {"total_order_amount": F.lit(D("1.00"))})
     assert by_set.count() == 4
     assert by_set.filter(F.col("total_order_amount") == D("1.00")).count() == 1
+
+
+def test_publish_table_replaces_every_partition(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="publish-"))
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "id long, part string")
+    wh.publish_table(first, "t", "dwh", partition_by=("part",))
+    second = spark.createDataFrame([(3, "b")], "id long, part string")
+    out = wh.publish_table(second, "t", "dwh", partition_by=("part",))
+    assert sorted(r.id for r in out.collect()) == [3]
