@@ -65,39 +65,39 @@ def bucket_edges(n: int, buckets: int) -> list[int]:
     return [j * q + min(j, m) for j in range(1, buckets) if j * q + min(j, m) > 0]
 
 
+SCORES = (("recency_score", "days_since_last_order", True),
+          ("frequency_score", "total_orders", False),
+          ("monetary_score", "total_spend", False))
+
+
 def approx_customers_rfm(segments: DataFrame, buckets: int = 5, key: str = "customer_id",
-                         sample_rows: int = 200_000) -> DataFrame:
+                         sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
     """RFM scores (1 = best) from sampled cut points; no global sort or window.
 
     Recency sorts days ascending (NULL last), frequency and monetary sort
-    descending (NULL first), ties by the lower key. The bucket edges are read
-    off a sorted sample of about ``sample_rows`` keys, and each row's score is
-    the number of edges it sorts after, plus one: a map over the table with no
-    shuffle. Only rows near an edge can land one bucket off; with at most
+    descending (NULL first), ties by the lower key. One sample of about
+    ``sample_rows`` rows (all three sort keys) is sorted on the driver; the
+    bucket edges are read off it, and each row's score is the number of
+    edges it sorts after, plus one: a map over the table with no shuffle.
+    Only rows near an edge can land one bucket off; with at most
     ``sample_rows`` customers the scores are exact.
     """
     n = segments.count()
+    keys = {name: sort_key(segments, [(column, ascending), (key, True)])
+            for name, column, ascending in SCORES}
+    sampled = segments.select(*[k.alias(name) for name, k in keys.items()])
+    if sample_rows < n:
+        sampled = sampled.sample(fraction=sample_rows / n, seed=seed)
+    sample = sampled.collect()
+    positions = bucket_edges(n, buckets)
+    key_types = {f.name: f.dataType for f in sampled.schema.fields}
     scored = segments
-    for name, column, ascending in (("recency_score", "days_since_last_order", True),
-                                    ("frequency_score", "total_orders", False),
-                                    ("monetary_score", "total_spend", False)):
-        key_col = sort_key(segments, [(column, ascending), (key, True)])
-        key_type = segments.select(key_col.alias("k")).schema["k"].dataType
-        edges = sampled_edges(segments, key_col, bucket_edges(n, buckets), n, sample_rows)
+    for name, key_col in keys.items():
+        ordered = sorted(r[name] for r in sample)
+        s = len(ordered)
+        edges = ([ordered[min(s - 1, max(0, round(p * s / n) - 1))] for p in positions]
+                 if s else [])
         scored = scored.withColumn(
-            name, (count_cuts_below(key_col, edges, key_type) + 1).cast("int"))
+            name, (count_cuts_below(key_col, edges, key_types[name]) + 1).cast("int"))
     total = F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")
     return scored.withColumn("rfm", F.floor(total / F.lit(3)).cast("int"))
-
-
-def sampled_edges(df: DataFrame, key: Column, positions: list[int], n: int,
-                  sample_rows: int, seed: int = 17) -> list:
-    """Sample estimates of the keys at the given 1-based positions of the order."""
-    keys = df.select(key.alias("k"))
-    if sample_rows < n:
-        keys = keys.sample(fraction=sample_rows / n, seed=seed)
-    sample = [r["k"] for r in keys.orderBy("k").collect()]
-    s = len(sample)
-    if not s:
-        return []
-    return [sample[min(s - 1, max(0, round(p * s / n) - 1))] for p in positions]

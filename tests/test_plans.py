@@ -60,3 +60,9 @@ def test_lines_are_summed_before_meeting_the_catalogue(raw):
     join_at = text.index("Join Inner")
     # The per-product aggregate of the lines sits below the join.
     assert "Aggregate [product_id" in text[join_at:]
+
+
+def test_null_keys_are_spread_in_star_slices(raw):
+    sliced = sales.sales_by_region_month(stg.stg_fact_sales(raw.orders_raw), raw.customers_raw)
+    text = sliced._jdf.queryExecution().optimizedPlan().toString()
+    assert "_null_key" in text and "xxhash64" in text
