@@ -110,10 +110,6 @@ DIMENSIONS = {
     "dim_time": "stg_dim_time",
 }
 
-MARTS = ("monthly_sales", "customers_segmentation", "customers_rfm",
-         "top_products_per_cat", "inventory_health")
-
-
 def _store_dimension(spark, location, name, warehouse=None) -> DataFrame:
     views = staged(spark, location)
     return _wh(spark, warehouse).publish_table(views[DIMENSIONS[name]], name, DWH)
@@ -220,12 +216,7 @@ def build_warehouse(spark: SparkSession, location: str, as_of: date = PERIOD_CLO
     stored.update(build_marts(spark, stored["fact_sales"], stored["dim_products"],
                               stored["dim_order_items"], stored["fact_inventory"],
                               as_of, wh))
-    return table_row_counts_of(stored)
-
-
-def table_row_counts_of(tables: dict[str, DataFrame]) -> DataFrame:
-    counts = qa.table_row_counts(tables)
-    return counts.select("table_name", "row_count")
+    return qa.table_row_counts(stored)
 
 
 def run_build_warehouse(spark: SparkSession, location: str) -> DataFrame:
