@@ -57,33 +57,42 @@ def _ntz_null() -> Column:
 
 
 def scd2_initial(current: DataFrame, at: datetime | str) -> DataFrame:
-    """First capture: one open version per customer of ``current``."""
-    return current.select(*CUSTOMER_COLUMNS, timestamp_literal(at).alias("valid_from"),
+    """First capture: one open version per row of ``current``."""
+    return current.select("*", timestamp_literal(at).alias("valid_from"),
                           _ntz_null().alias("valid_to"))
 
 
-def scd2_apply(history: DataFrame, current: DataFrame, at: datetime | str) -> DataFrame:
+def scd2_apply(history: DataFrame, current: DataFrame, at: datetime | str,
+               key: str = KEY, check_cols: Sequence[str] = TRACKED) -> DataFrame:
     """Apply one capture (the state ``current`` seen at ``at``) to ``history``.
 
-    Closed versions pass through untouched; only the open versions meet the
-    captured state, in a full outer join on the customer id.
+    ``current`` holds one row per ``key`` with the dimension's columns;
+    ``history`` holds the same columns plus ``valid_from``/``valid_to``. An
+    open version whose ``check_cols`` differ (NULL equals NULL) is closed at
+    ``at`` and the current row opens a new version; new keys open a version;
+    keys missing from ``current`` keep their open version. Closed versions
+    pass through untouched; only the open versions meet the captured state,
+    in a full outer join on the key.
     """
+    columns = list(current.columns)
     at_col = timestamp_literal(at)
-    closed = history.filter(F.col("valid_to").isNotNull()).select(*HISTORY_COLUMNS)
+    closed = history.filter(F.col("valid_to").isNotNull()).select(
+        *columns, "valid_from", "valid_to")
     open_ = history.filter(F.col("valid_to").isNull()).select(
-        *[F.col(c).alias(f"o_{c}") for c in HISTORY_COLUMNS], F.lit(True).alias("_open"))
-    cur = current.select(*[F.col(c).alias(f"c_{c}") for c in CUSTOMER_COLUMNS],
+        *[F.col(c).alias(f"o_{c}") for c in columns], F.col("valid_from").alias("o_valid_from"),
+        F.lit(True).alias("_open"))
+    cur = current.select(*[F.col(c).alias(f"c_{c}") for c in columns],
                          F.lit(True).alias("_cur"))
-    joined = open_.join(cur, F.col(f"o_{KEY}") == F.col(f"c_{KEY}"), "full_outer")
+    joined = open_.join(cur, F.col(f"o_{key}") == F.col(f"c_{key}"), "full_outer")
     has_open, has_cur = F.col("_open").isNotNull(), F.col("_cur").isNotNull()
     changed = has_open & has_cur & differs_null_safe(
-        [F.col(f"o_{c}") for c in TRACKED], [F.col(f"c_{c}") for c in TRACKED])
+        [F.col(f"o_{c}") for c in check_cols], [F.col(f"c_{c}") for c in check_cols])
     kept = joined.filter(has_open).select(
-        *[F.col(f"o_{c}").alias(c) for c in CUSTOMER_COLUMNS],
+        *[F.col(f"o_{c}").alias(c) for c in columns],
         F.col("o_valid_from").alias("valid_from"),
         F.when(changed, at_col).otherwise(_ntz_null()).alias("valid_to"))
     opened = joined.filter(has_cur & (~has_open | changed)).select(
-        *[F.col(f"c_{c}").alias(c) for c in CUSTOMER_COLUMNS],
+        *[F.col(f"c_{c}").alias(c) for c in columns],
         at_col.alias("valid_from"), _ntz_null().alias("valid_to"))
     return closed.unionByName(kept).unionByName(opened)
 

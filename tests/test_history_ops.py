@@ -78,3 +78,17 @@ def test_stored_snapshot_reruns_and_refuses(spark, customers):
     whole = hist.apply_captures(customers, hist.capture_after(F.col("ingestion_date"),
                                                               CAPTURES))
     assert full == rows(whole) and table.latest_number() == 8
+
+
+def test_merge_works_for_any_keyed_dimension(spark):
+    # Made-up store rows: tracked column is the city.
+    day1 = spark.createDataFrame([(1, "Oslo", "A"), (2, "Rome", "B")],
+                                 "store_id long, city string, manager string")
+    day2 = spark.createDataFrame([(1, "Oslo", "Z"), (2, "Pisa", "B"), (3, "Nice", None)],
+                                 "store_id long, city string, manager string")
+    h = hist.scd2_initial(day1, datetime(2024, 1, 1))
+    h = hist.scd2_apply(h, day2, datetime(2024, 2, 1), key="store_id", check_cols=["city"])
+    got = sorted((r.store_id, r.city, r.valid_from.month, r.valid_to.month if r.valid_to else None)
+                 for r in h.collect())
+    assert got == [(1, "Oslo", 1, None), (2, "Pisa", 2, None), (2, "Rome", 1, 2),
+                   (3, "Nice", 2, None)]
