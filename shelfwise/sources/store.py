@@ -216,16 +216,21 @@ class KeyBlockTable:
               note: dict, staging_root: str) -> None:
         """Replace the blocks ``batch`` touches with ``combine(old rows + batch)``."""
         rows = batch.withColumn("_block", self.block())
-        blocks = [r[0] for r in rows.select("_block").distinct().collect()]
-        if path_exists(self.spark, self._note_path) and blocks:
+        exists = path_exists(self.spark, self._note_path)
+        if exists:
+            blocks = [r[0] for r in rows.select("_block").distinct().collect()]
             old = (self.spark.read.parquet(self.path)
                    .filter(F.col("_block").isin(blocks)).select(*rows.columns))
             rows = old.unionByName(rows)
         merged = combine(rows.drop("_block")).withColumn("_block", self.block())
-        staging = f"{staging_root}/{uuid.uuid4().hex}"
-        merged.write.parquet(staging)
-        (self.spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("_block")
-         .parquet(self.path))
+        staging = None
+        if exists:
+            # The merge reads the table, so it is staged before replacing blocks.
+            staging = f"{staging_root}/{uuid.uuid4().hex}"
+            merged.write.parquet(staging)
+            merged = self.spark.read.parquet(staging)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_block").parquet(self.path))
         write_text(self.spark, self._note_path, json.dumps(note, sort_keys=True))
-        remove_own_folder(self.spark, staging)
+        if staging:
+            remove_own_folder(self.spark, staging)
