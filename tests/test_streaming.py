@@ -54,3 +54,34 @@ def test_stream_restarts_and_late_files(spark, data_root, name):
     assert_same(result, SQL[name], source)
     # Running again with nothing new changes nothing.
     assert_same(run(spark, landing), SQL[name], source)
+
+
+@pytest.mark.parametrize("name", ["stream_monthly_sales", "stream_orders_to_fact_sales",
+                                  "stream_negative_order_alerts", "stream_daily_store_sales",
+                                  "stream_customer_history", "stream_latest_stock"])
+def test_replayed_batch_changes_nothing(spark, data_root, name):
+    """A crash after a batch's output but before its commit replays the batch."""
+    import os
+
+    source = f"{data_root}/sf0.01"
+    table = JOBS[name]
+    data = pq.read_table(f"{source}/{table}.parquet")
+    years = sorted({y for y in pc.year(data["ingestion_date"]).to_pylist() if y is not None})
+    landing = tempfile.mkdtemp(prefix="landing-")
+    land(source, table, landing, years + [9999])
+    run = getattr(streams, f"run_{name}")
+    before = sorted_rows(run(spark, landing))
+    paths = streams._paths(spark, name.removeprefix("stream_"), landing)
+    commits = f"{paths.checkpoint.removeprefix('file:')}/commits"
+    last = max(int(f) for f in os.listdir(commits) if f.isdigit())
+    os.remove(f"{commits}/{last}")
+    if os.path.exists(f"{commits}/.{last}.crc"):
+        os.remove(f"{commits}/.{last}.crc")
+    after = sorted_rows(run(spark, landing))
+    assert after == before
+    assert os.path.exists(f"{commits}/{last}")
+
+
+def sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()),
+                  key=lambda t: tuple((v is None, str(v)) for v in t))
