@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import maintenance as mnt
 from shelfwise.plans import maintenance as jobs
 from shelfwise.sources.raw import RawTables
-from shelfwise.sources.store import KeyBlockTable, Warehouse
+from shelfwise.sources.store import KeyBlockTable, VersionedTable, Warehouse
 
 
 def sorted_rows(df):
@@ -87,3 +87,20 @@ def test_publish_table_replaces_every_partition(spark):
     second = spark.createDataFrame([(3, "b")], "id long, part string")
     out = wh.publish_table(second, "t", "dwh", partition_by=("part",))
     assert sorted(r.id for r in out.collect()) == [3]
+
+
+def test_versioned_table_skips_and_replaces_a_failed_write(spark):
+    import os
+
+    root = tempfile.mkdtemp(prefix="versions-")
+    table = VersionedTable(spark, f"{root}/t")
+    table.commit(spark.createDataFrame([(1,)], "x long"), {"step": 1})
+    # A write that stopped before committing: files but no success marker.
+    spark.createDataFrame([(99,)], "x long").write.parquet(f"{root}/t/v=000000002")
+    os.remove(f"{root}/t/v=000000002/_SUCCESS")
+    assert table.latest_number() == 1
+    assert [r.x for r in table.latest().collect()] == [1]
+    assert table.note() == {"step": 1}
+    table.commit(spark.createDataFrame([(2,)], "x long"), {"step": 2})
+    assert table.latest_number() == 2
+    assert [r.x for r in table.latest().collect()] == [2]
