@@ -6,7 +6,7 @@ to one task. The functions here compute the same buckets in a distributed way:
 1. Spark's range partitioner splits the sort order into contiguous ranges
    (from a bounded sample per partition) and every range is sorted in its
    own task, where rows are numbered;
-2. the numbered rows are written once to the checkpoint folder, so every
+2. the numbered rows are materialized once with ``checkpoint()``, so every
    later use, and every retry, sees the same ranges;
 3. each range's size is counted, a table with one row per range, and every
    row adds the sizes of the earlier ranges to its number, giving its global
@@ -27,7 +27,6 @@ few cut points compared against a NULL-free struct key.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -107,20 +106,20 @@ def global_positions(df: DataFrame, spec: SortSpec, name: str,
     Spark's range partitioner splits the rows into contiguous ranges of the
     order (from a bounded sample per partition) and each range is sorted in
     its task; rows are numbered within their range. That numbering is
-    written once as a Parquet table in the session's checkpoint folder (a
-    lineage cut), so the per-range sizes and the rows come from the same
-    data, and a retried task never sees different ranges. Each row then adds the sizes
+    materialized once with ``checkpoint()`` in the session's checkpoint
+    folder (a lineage cut), so the per-range sizes and the rows come from the
+    same data, and a retried task never sees different ranges. Spark removes
+    the checkpoint files once they are no longer referenced when
+    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on. Each row then adds the sizes
     of all earlier ranges (a broadcast table with one row per range).
     """
-    spark = df.sparkSession
+    checkpoint_dir(df.sparkSession)
     order = sort_columns(spec)
     ranged = (df.repartitionByRange(num_ranges, *order) if num_ranges
               else df.repartitionByRange(*order))
-    folder = f"{checkpoint_dir(spark)}/shelfwise/ranking/{uuid.uuid4().hex}"
-    (ranged.sortWithinPartitions(*order)
-     .withColumn("_mid", F.monotonically_increasing_id())
-     .write.parquet(folder))
-    numbered = spark.read.parquet(folder)
+    numbered = (ranged.sortWithinPartitions(*order)
+                .withColumn("_mid", F.monotonically_increasing_id())
+                .checkpoint(eager=True))
     part = F.shiftrightunsigned("_mid", _LOCAL_BITS)
     sizes = numbered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
     before = F.sum("_size").over(Window.orderBy("_part")

@@ -6,13 +6,12 @@ Here the rows are range-partitioned on (key, order) instead, so a hot key is
 spread over several ranges. Neighbours are taken within each range, and the
 first (or last) row of a key in a range takes its neighbour from the nearest
 range holding that key, looked up in a boundary table with one row per
-(range, key). The range numbering is written once to the checkpoint folder so
-every use, and every retried task, sees the same ranges.
+(range, key). The range numbering is materialized once with ``checkpoint()``
+so every use, and every retried task, sees the same ranges.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -23,13 +22,11 @@ from ..session import checkpoint_dir
 
 def _ranged(df: DataFrame, key: str, order: Sequence[str],
             num_ranges: int | None) -> DataFrame:
-    spark = df.sparkSession
+    checkpoint_dir(df.sparkSession)
     sort = [F.col(key).asc()] + [F.col(c).asc() for c in order]
     ranged = (df.repartitionByRange(num_ranges, *sort) if num_ranges
               else df.repartitionByRange(*sort))
-    folder = f"{checkpoint_dir(spark)}/shelfwise/sequences/{uuid.uuid4().hex}"
-    ranged.withColumn("_range", F.spark_partition_id()).write.parquet(folder)
-    return spark.read.parquet(folder)
+    return ranged.withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def with_neighbour(df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str],

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime re-planning,
-# partition coalescing and skew-join splitting), ANSI semantics, and UTC so
-# that zone-less timestamps never shift.
+# partition coalescing and skew-join splitting), ANSI semantics, UTC so that
+# zone-less timestamps never shift, and removal of checkpoint files that are
+# no longer referenced.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -14,6 +15,7 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
