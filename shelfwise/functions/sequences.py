@@ -36,7 +36,7 @@ def with_neighbour(df: DataFrame, key: str, order: Sequence[str], columns: Seque
     (``direction="previous"``) or next row of the same ``key`` in ``order``,
     and ``prefix + "exists"``, false for the first (last) row of a key.
 
-    ``order`` must be NULL-free and unique within a key.
+    ``key`` must be non-NULL, and ``order`` NULL-free and unique within a key.
     """
     if direction not in ("previous", "next"):
         raise ValueError("direction must be 'previous' or 'next'")
