@@ -53,3 +53,17 @@ def test_same_seed_same_rows_under_any_partitioning(spark):
     assert sorted(a.collect()) == sorted(b.collect())
     c = gen.gen_order_items(spark, 500, 200, 30, 10, AS_OF)
     assert sorted(a.collect()) != sorted(c.collect())
+
+
+def test_generator_job_sizes_follow_the_given_tables(spark, data_root):
+    from shelfwise.plans import generate as jobs
+
+    location = f"{data_root}/sf0.001"
+    sizes = jobs.generated_sizes(spark, location)
+    report = {r.table_name: (r.row_count, r.mismatched_orders)
+              for r in jobs.run_generate_raw_tables(spark, location).collect()}
+    for name, n in sizes.items():
+        if name == "orders_raw":
+            assert report[name][0] <= n and report[name][1] == 0
+        else:
+            assert report[name][0] == n
