@@ -98,11 +98,22 @@ def scd2_apply(history: DataFrame, current: DataFrame, at: datetime | str,
 
 
 def capture_after(ingested: Column, instants: Sequence[datetime]) -> Column:
-    """The first of the sorted ``instants`` strictly after ``ingested`` (NULL if none)."""
-    cap = _ntz_null()
-    for t in sorted(instants, reverse=True):
-        cap = F.when(ingested < timestamp_literal(t), timestamp_literal(t)).otherwise(cap)
-    return cap
+    """The first of ``instants`` strictly after ``ingested`` (NULL if none).
+
+    A balanced tree of comparisons over the sorted instants, so each row
+    makes about log2(len(instants)) comparisons.
+    """
+    ts = sorted(set(instants))
+
+    def first_after(lo: int, hi: int) -> Column:
+        if lo > hi:
+            return _ntz_null()
+        mid = (lo + hi) // 2
+        here = timestamp_literal(ts[mid])
+        return (F.when(ingested < here, F.coalesce(first_after(lo, mid - 1), here))
+                .otherwise(first_after(mid + 1, hi)))
+
+    return first_after(0, len(ts) - 1)
 
 
 def next_midnight(ingested: Column) -> Column:
