@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from . import licences, secrets, tokens, toxicity
+from . import licences, secrets, substrings, suffixes, tokens, toxicity
 
 # Rows whose hashed id falls here are never learned from.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
@@ -58,3 +58,16 @@ def run_secret_scan(spark: SparkSession, location: str) -> DataFrame:
     ledger = secrets.SecretLedger(spark, f"{checkpoint_dir(spark)}/secrets-{uuid.uuid4().hex}")
     ledger.update(docs)
     return secrets.secret_report(docs, ledger)
+
+
+def run_passage_removal(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without passages of 35 words that also stand elsewhere."""
+    kept = substrings.remove_repeated_passages(read(spark, location, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def run_byte_removal(spark: SparkSession, location: str) -> DataFrame:
+    """Every document without strings of 400 bytes that also stand elsewhere."""
+    kept = suffixes.remove_repeated_bytes(read(spark, location, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                       F.sha2("kept", 256).alias("kept_sha256"))

@@ -1,0 +1,20 @@
+"""Intermediate tables in the folder that the driver and all executors share."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from ..session import checkpoint_dir
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """Write a table to shared storage and read it back.
+
+    This cuts the lineage: what follows reads the files and survives lost
+    executors. Each call writes a new folder below the session's checkpoint folder.
+    """
+    path = f"{checkpoint_dir(frame.sparkSession)}/tables/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
