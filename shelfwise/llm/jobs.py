@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from . import licences, secrets, substrings, suffixes, tokens, toxicity
+from . import licences, neardup, secrets, substrings, suffixes, tokens, toxicity
 
 # Rows whose hashed id falls here are never learned from.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
@@ -71,3 +71,8 @@ def run_byte_removal(spark: SparkSession, location: str) -> DataFrame:
     kept = suffixes.remove_repeated_bytes(read(spark, location, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans",
                        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of documents that share 85 in 100 of their three-word shingles."""
+    return neardup.near_duplicates(read(spark, location, "documents"), shingle=3, percent=85)

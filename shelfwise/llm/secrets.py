@@ -123,7 +123,7 @@ class SecretLedger:
         """Scan the texts that were never scanned under the present rules."""
         blobs = docs.select(blob_of(docs[text_col]).alias("blob"),
                             F.coalesce(docs[text_col], F.lit("")).alias("text"))
-        unseen = blobs.join(self.scanned(), "blob", "left_anti").dropDuplicates(["blob"])
+        unseen = blobs.dropDuplicates(["blob"]).join(self.scanned(), "blob", "left_anti")
         part = uuid.uuid4().hex
         find_secrets(unseen, self.rules).write.parquet(f"{self._folder}/findings/{part}")
         # Recorded last: only blobs whose findings are stored count as scanned.

@@ -24,7 +24,7 @@ from .text import text_pieces
 # Cells of one anchor whose suffixes are sorted together; larger groups are
 # compared by the hashes of their windows, which spread over all tasks.
 GROUP_CELLS = 1024
-_PACK_BYTES = 1 << 20
+_PACK_BYTES = 1 << 18
 
 
 def _suffix_ranks(values: np.ndarray, depth: int) -> list[np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xC2B2AE3D27D4EB4F
 # Texts are handled together up to this many bytes; a longer text alone.
-PIECE_BYTES = 1 << 21
+PIECE_BYTES = 1 << 20
 
 
 def text_pieces(column: pa.Array, limit: int = PIECE_BYTES
