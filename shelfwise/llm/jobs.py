@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from . import licences, neardup, secrets, substrings, suffixes, tokens, toxicity
+from . import (contamination, credentials, licences, neardup, neighbours, quality, substrings,
+               suffixes, tokens, toxicity)
 
 # Rows whose hashed id falls here are never learned from.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
@@ -55,9 +56,9 @@ def run_secret_scan(spark: SparkSession, location: str) -> DataFrame:
     A standing job would keep one ledger between runs and scan only new texts.
     """
     docs = read(spark, location, "documents")
-    ledger = secrets.SecretLedger(spark, f"{checkpoint_dir(spark)}/secrets-{uuid.uuid4().hex}")
+    ledger = credentials.SecretLedger(spark, f"{checkpoint_dir(spark)}/secrets-{uuid.uuid4().hex}")
     ledger.update(docs)
-    return secrets.secret_report(docs, ledger)
+    return credentials.secret_report(docs, ledger)
 
 
 def run_passage_removal(spark: SparkSession, location: str) -> DataFrame:
@@ -76,3 +77,26 @@ def run_byte_removal(spark: SparkSession, location: str) -> DataFrame:
 def run_near_duplicates(spark: SparkSession, location: str) -> DataFrame:
     """Groups of documents that share 85 in 100 of their three-word shingles."""
     return neardup.near_duplicates(read(spark, location, "documents"), shingle=3, percent=85)
+
+
+def run_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """Documents that give away benchmark items, with the items."""
+    return contamination.find_contamination(read(spark, location, "documents"),
+                                            read(spark, location, "benchmark"))
+
+
+def run_quality_sample(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's importance weight and whether the sample keeps it.
+
+    The target is what annotators marked as good; the sample keeps half of all.
+    """
+    docs, labels = read(spark, location, "documents"), read(spark, location, "labels")
+    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
+    weights = quality.importance_weights(docs, docs.join(good, "doc_id", "left_semi"))
+    return quality.resample(weights)
+
+
+def run_nearest_neighbours(spark: SparkSession, location: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = read(spark, location, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
