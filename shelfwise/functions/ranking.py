@@ -161,21 +161,12 @@ def bucket_of_position(position: Column, total: Column, buckets: int) -> Column:
 
 
 def ntile_scores(df: DataFrame, specs: dict[str, SortSpec], buckets: int = 5,
-                 num_ranges: int | None = None,
-                 single_task_rows: int = 1_000_000) -> DataFrame:
+                 num_ranges: int | None = None) -> DataFrame:
     """Add, for each ``name -> spec``, the exact ``ntile(buckets)`` over the table.
 
-    The rows are counted first. Up to ``single_task_rows`` rows, a bound
-    checked on the data, Spark's own ``ntile`` sorts them in one task, which
-    is cheaper than ranging; above it the distributed ranking is used.
+    The order is cut into ranges at every size, so no task sorts the whole table.
     """
     n = df.count()
-    if num_ranges is None and n <= single_task_rows:
-        out = df
-        for name, spec in specs.items():
-            out = out.withColumn(name, F.ntile(buckets).over(
-                Window.orderBy(*sort_columns(spec))))
-        return out
     ranked = ranked_positions(df, specs, num_ranges)
     total = F.lit(n).cast("long")
     for name in specs:

@@ -10,8 +10,8 @@ from ..operators import approx
 from ..operators import customers as cust
 from ..operators import staging as stg
 from ..sources.raw import RawTables
-from ..sources.store import Warehouse
-from .warehouse import DWH, PERIOD_CLOSE
+from ..sources.store import stored
+from .warehouse import PERIOD_CLOSE
 
 
 def _fact(spark: SparkSession, location: str) -> DataFrame:
@@ -37,7 +37,5 @@ def run_approx_top_products(spark: SparkSession, location: str) -> DataFrame:
 def run_approx_customers_rfm(spark: SparkSession, location: str,
                              as_of: date = PERIOD_CLOSE) -> DataFrame:
     """RFM scores from sampled cut points over the stored segmentation."""
-    segments = Warehouse(spark).publish_table(
-        cust.customers_segmentation(_fact(spark, location), as_of),
-        "customers_segmentation", DWH)
+    segments = stored(cust.customers_segmentation(_fact(spark, location), as_of))
     return approx.approx_customers_rfm(segments)

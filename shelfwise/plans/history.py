@@ -103,21 +103,27 @@ def replay(table: VersionedTable, customers: DataFrame) -> DataFrame:
     """Daily captures at the midnight after every load date, in one pass.
 
     Resumes after the last capture noted in the stored history; everything
-    after it is applied together and committed as one version.
+    after it is applied together and committed as one version. If rows turned up
+    that belong to captures already taken, the history is built anew.
     """
-    note = table.note()
+    note = table.note() or {}
     previous = table.latest()
-    after = note.get("last_capture") if note else None
-    last = (customers.filter(F.col("ingestion_date").isNotNull())
-            .agg(F.max(hist.next_midnight(F.col("ingestion_date"))).alias("t"))
-            .collect()[0]["t"])
-    if last is None or (after is not None and datetime.fromisoformat(after) >= last):
+    after = note.get("last_capture")
+    capture = hist.next_midnight(F.col("ingestion_date"))
+    row = F.xxhash64(*customers.columns).cast("decimal(38,0)")
+    included = capture <= F.lit(after).cast(customers.schema["ingestion_date"].dataType)
+    last, known, everything = customers.agg(
+        F.max(capture), F.sum(F.when(included, row)), F.sum(F.when(capture.isNotNull(), row))).first()
+    if last is None:
         if previous is None:
             raise ValueError("no customer rows to capture")
         return previous.select(*hist.HISTORY_COLUMNS)
-    state = hist.apply_captures(customers, hist.next_midnight(F.col("ingestion_date")),
-                                previous, after)
-    table.commit(state, {"last_capture": last.isoformat()})
+    if str(known) != note.get("rows"):
+        previous = after = None  # rows arrived late: captures already taken would differ
+    elif datetime.fromisoformat(after) >= last:
+        return previous.select(*hist.HISTORY_COLUMNS)
+    state = hist.apply_captures(customers, capture, previous, after)
+    table.commit(state, {"last_capture": last.isoformat(), "rows": str(everything)})
     return table.latest().select(*hist.HISTORY_COLUMNS)
 
 

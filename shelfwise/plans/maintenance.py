@@ -16,7 +16,8 @@ from ..operators import staging as stg
 from ..sources.raw import RawTables, conform_batch, raw_path
 from ..sources.schemas import RAW_SCHEMAS
 from ..session import checkpoint_dir
-from ..sources.store import KeyBlockTable, Warehouse, list_children, path_exists
+from ..sources.store import (KeyBlockTable, Warehouse, file_versions, list_children,
+                             path_exists)
 from .history import source_tag
 
 RAW = "raw_data"
@@ -45,12 +46,14 @@ def load_raw_batch(spark: SparkSession, name: str, source: str, loaded_at: datet
                    warehouse: Warehouse | None = None) -> DataFrame:
     """Append one landed file (or folder) to raw table ``name``; returns the batch rows.
 
-    The batch is written to its own folder named after :func:`batch_id`, so a
-    rerun after a stop replaces that folder instead of appending twice.
+    The batch is written to its own folder named after :func:`batch_id` of its
+    files, so a rerun after a stop replaces that folder instead of appending
+    twice, while new files at the same path add to what was loaded before.
     """
     wh = warehouse or Warehouse(spark)
     landed = conform_batch(spark.read.parquet(source), name, loaded_at)
-    target = f"{wh.path(RAW, name)}/load={batch_id(source, loaded_at)}"
+    files = file_versions(spark, source)
+    target = f"{wh.path(RAW, name)}/load={batch_id(f'{source}|{files}', loaded_at)}"
     landed.write.mode("overwrite").parquet(target)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(target)
 
@@ -103,10 +106,14 @@ def run_upsert_fact_sales(spark: SparkSession, location: str) -> DataFrame:
     orders = RawTables(spark, location).orders_raw
     table = KeyBlockTable(spark, Warehouse(spark).path(
         DWH, f"fact_sales_current_{source_tag(location)}"), "order_id")
-    years = sorted(r["y"] for r in orders.select(F.year("ingestion_date").alias("y"))
-                   .filter(F.col("y").isNotNull()).distinct().collect())
-    batches = [(f"load-year-{y}", F.year("ingestion_date") == y) for y in years]
-    batches.append(("load-year-none", F.col("ingestion_date").isNull()))
+    year = F.year("ingestion_date")
+    # What a batch holds is part of its name: rows that arrive later for a known
+    # year make a new batch, and merging known rows again changes nothing.
+    loads = orders.groupBy(year.alias("y")).agg(
+        F.count("*").alias("n"),
+        F.sum(F.xxhash64(*orders.columns).cast("decimal(38,0)")).alias("h")).collect()
+    batches = [(f"load-year-{r['y']}-{r['n']}-{r['h']}", year.eqNullSafe(F.lit(r["y"])))
+               for r in sorted(loads, key=lambda r: (r["y"] is None, r["y"]))]
     return upsert(table, [(name, orders.filter(cond)) for name, cond in batches])
 
 

@@ -11,7 +11,7 @@ from ..operators import inventory as inv
 from ..operators import models
 from ..operators import staging as stg
 from ..sources.raw import RawTables
-from ..sources.store import Warehouse
+from ..sources.store import Warehouse, stored
 from .warehouse import DWH, PERIOD_CLOSE
 
 
@@ -19,8 +19,7 @@ def run_rfm_clusters(spark: SparkSession, location: str,
                      as_of: date = PERIOD_CLOSE) -> DataFrame:
     """K-means clusters of customers on recency, frequency and spend."""
     fact = stg.stg_fact_sales(RawTables(spark, location).orders_raw)
-    segments = Warehouse(spark).publish_table(cust.customers_segmentation(fact, as_of),
-                                              "customers_segmentation", DWH)
+    segments = stored(cust.customers_segmentation(fact, as_of))
     return Warehouse(spark).publish_table(models.rfm_clusters(segments), "rfm_clusters", DWH)
 
 
@@ -28,8 +27,7 @@ def run_churn_risk(spark: SparkSession, location: str,
                    as_of: date = PERIOD_CLOSE) -> DataFrame:
     """Probability of no order in the next 90 days, per customer."""
     raw = RawTables(spark, location)
-    fact = Warehouse(spark).publish_table(stg.stg_fact_sales(raw.orders_raw),
-                                          "fact_sales", DWH)
+    fact = stored(stg.stg_fact_sales(raw.orders_raw))
     return Warehouse(spark).publish_table(
         models.churn_risk(fact, raw.customers_raw, as_of), "churn_risk", DWH)
 

@@ -24,7 +24,7 @@ from ..operators import quality as qa
 from ..operators import sales
 from ..operators import staging as stg
 from ..sources.raw import RawTables
-from ..sources.store import Warehouse, publish_view
+from ..sources.store import Warehouse, publish_view, stored
 
 PERIOD_CLOSE = date(2026, 1, 1)
 
@@ -112,7 +112,13 @@ DIMENSIONS = {
 
 def _store_dimension(spark, location, name, warehouse=None) -> DataFrame:
     views = staged(spark, location)
-    return _wh(spark, warehouse).publish_table(views[DIMENSIONS[name]], name, DWH)
+    return _wh(spark, warehouse).publish_table(views[DIMENSIONS[name]], name, DWH, source=location)
+
+
+def _as_it_stands(spark, location, name) -> DataFrame:
+    """The stored table with whatever was changed in it; built first if absent."""
+    found = _wh(spark, None).as_it_stands(name, location)
+    return _store_dimension(spark, location, name) if found is None else found
 
 
 def run_dim_customers(spark: SparkSession, location: str) -> DataFrame:
@@ -210,13 +216,13 @@ def build_warehouse(spark: SparkSession, location: str, as_of: date = PERIOD_CLO
     """
     wh = _wh(spark, warehouse)
     views = staged(spark, location, as_of, publish=True)
-    stored = _concurrently({
-        name: (lambda name=name, view=view: wh.publish_table(views[view], name, DWH))
+    tables = _concurrently({
+        name: (lambda name=name, view=view: wh.publish_table(views[view], name, DWH, source=location))
         for name, view in DIMENSIONS.items()})
-    stored.update(build_marts(spark, stored["fact_sales"], stored["dim_products"],
-                              stored["dim_order_items"], stored["fact_inventory"],
+    tables.update(build_marts(spark, tables["fact_sales"], tables["dim_products"],
+                              tables["dim_order_items"], tables["fact_inventory"],
                               as_of, wh))
-    return qa.table_row_counts(stored)
+    return qa.table_row_counts(tables)
 
 
 def run_build_warehouse(spark: SparkSession, location: str) -> DataFrame:
@@ -259,8 +265,7 @@ def run_customers_rfm(spark: SparkSession, location: str,
                       as_of: date = PERIOD_CLOSE) -> DataFrame:
     """Rebuild the RFM mart (1 marks the best customers)."""
     wh = _wh(spark, None)
-    segments = wh.publish_table(_segments(spark, location, as_of),
-                                "customers_segmentation", DWH)
+    segments = stored(_segments(spark, location, as_of))
     return wh.publish_table(cust.customers_rfm(segments), "customers_rfm", DWH)
 
 
@@ -386,18 +391,18 @@ def run_store_staffing(spark: SparkSession, location: str) -> DataFrame:
 
 def run_negative_orders(spark: SparkSession, location: str) -> DataFrame:
     """Check the stored sales fact for negative order totals."""
-    return qa.negative_orders(run_fact_sales(spark, location))
+    return qa.negative_orders(_as_it_stands(spark, location, "fact_sales"))
 
 
 def run_reconcile_sales_total(spark: SparkSession, location: str) -> DataFrame:
     """Compare the stored sales fact's total with the raw orders' total."""
-    fact = run_fact_sales(spark, location)
+    fact = _as_it_stands(spark, location, "fact_sales")
     return qa.reconcile_sales_total(fact, RawTables(spark, location).orders_raw)
 
 
 def run_reconcile_customer_count(spark: SparkSession, location: str) -> DataFrame:
     """Compare distinct customers in the stored dimension and the raw table."""
-    dim = run_dim_customers(spark, location)
+    dim = _as_it_stands(spark, location, "dim_customers")
     return qa.reconcile_customer_count(dim, RawTables(spark, location).customers_raw)
 
 
@@ -434,14 +439,15 @@ def check_warehouse(report: DataFrame) -> DataFrame:
 
 def run_data_tests(spark: SparkSession, location: str,
                    raise_on_failure: bool = False) -> DataFrame:
-    """Store the sales fact and customer dimension, then run the three checks.
+    """Run the three checks on the stored sales fact and customer dimension.
 
     Returns (test_name, failures, status). With ``raise_on_failure`` a failed
     check raises :class:`DataTestFailure` once the report is computed, so a
     scheduler sees the run fail.
     """
     raw = RawTables(spark, location)
-    report = data_tests(run_fact_sales(spark, location), run_dim_customers(spark, location),
+    report = data_tests(_as_it_stands(spark, location, "fact_sales"),
+                        _as_it_stands(spark, location, "dim_customers"),
                         raw.orders_raw, raw.customers_raw)
     return check_warehouse(report) if raise_on_failure else report
 

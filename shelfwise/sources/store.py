@@ -2,9 +2,9 @@
 
 Stored tables are Parquet directories below one root (by default the session's
 ``spark.sql.warehouse.dir``, which on a cluster is shared storage) and are
-registered in the session catalog under a schema such as ``dwh``. Overwrites
-replace a whole table, or only the touched partitions, which Spark's output
-committer makes atomic per task and visible once the job commits.
+registered in the session catalog under a schema such as ``dwh``. Each rebuild
+writes a new folder and then points the name at it; earlier folders stay, so
+results read from them remain valid until someone clears them.
 
 Plain Parquet has no MERGE and cannot overwrite a table that the same query
 reads. State that is updated from its own previous contents is therefore kept
@@ -22,12 +22,17 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
+_CATALOG = threading.Lock()
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
@@ -71,6 +76,13 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(hpath)]
 
 
+def file_versions(spark: SparkSession, path: str) -> list[str]:
+    """Name, length and change time of the files at ``path``, a file or a folder."""
+    fs, hpath = _fs(spark, path)
+    return sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}"
+                  for s in fs.listStatus(hpath))
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -87,27 +99,43 @@ class Warehouse:
         return f"{self.root}/{schema}/{name}"
 
     def publish_table(self, df: DataFrame, name: str, schema: str = "dwh",
-                      partition_by: tuple[str, ...] = ()) -> DataFrame:
-        """Replace a stored table with ``df`` and return it read back."""
-        path = self.path(schema, name)
-        # Static overwrite: the whole table is replaced, stale partitions too.
-        writer = (df.write.mode("overwrite").format("parquet")
-                  .option("partitionOverwriteMode", "static"))
+                      partition_by: tuple[str, ...] = (), source: str = "") -> DataFrame:
+        """Store ``df`` as the table's new state and return it read back.
+
+        Each call writes a folder of its own and then points the catalog name at
+        it, so readers of an earlier state and parallel runs are not disturbed.
+        ``source`` notes which input the table was built from.
+        """
+        path = f"{self.path(schema, name)}/{uuid.uuid4().hex}"
+        writer = df.write.format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        self.register(path, name, schema, bool(partition_by))
-        return self.spark.table(f"{schema}.{name}")
+        self.register(path, name, schema, bool(partition_by), source)
+        return self.spark.read.parquet(path)
 
     def register(self, path: str, name: str, schema: str,
-                 partitioned: bool = False) -> None:
+                 partitioned: bool = False, source: str = "") -> None:
         spark = self.spark
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)}")
         qualified = _quote(f"{schema}.{name}")
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-        if partitioned:
-            spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+        with _CATALOG:  # the name is dropped and created in two steps
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)}")
+            spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+            spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}' "
+                      f"TBLPROPERTIES ('built.from' = '{source}')")
+            if partitioned:
+                spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+
+    def as_it_stands(self, name: str, source: str, schema: str = "dwh") -> DataFrame | None:
+        """The stored table, or None if absent or built from another source."""
+        if not self.spark.catalog.tableExists(f"{schema}.{name}"):
+            return None
+        noted = {r["key"]: r["value"] for r in
+                 self.spark.sql(f"SHOW TBLPROPERTIES {_quote(f'{schema}.{name}')}").collect()}
+        if noted.get("built.from") not in (None, "", source):
+            return None
+        self.spark.catalog.refreshTable(f"{schema}.{name}")
+        return self.table(name, schema)
 
     def table(self, name: str, schema: str = "dwh") -> DataFrame:
         return self.spark.table(f"{schema}.{name}")
@@ -116,6 +144,17 @@ class Warehouse:
         return VersionedTable(self.spark, self.path(schema, name))
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Write an intermediate table to the shared checkpoint folder and read it back.
+
+    This cuts the lineage: what follows reads the files and survives lost
+    executors. Each call writes a new folder, so nothing published is touched.
+    """
+    path = f"{checkpoint_dir(frame.sparkSession)}/tables/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose an unstored staging result as an always-fresh session view."""
     df.createOrReplaceTempView(name)

@@ -32,7 +32,7 @@ from pyspark.sql.types import StructType
 from ..operators import history as hist
 from ..operators import staging as stg
 from ..sources.schemas import RAW_SCHEMAS
-from ..sources.store import Warehouse
+from ..sources.store import Warehouse, path_exists
 from ..session import checkpoint_dir
 
 
@@ -52,12 +52,11 @@ class StreamPaths:
 
 
 def read_landing(spark: SparkSession, landing: str, table: str,
-                 files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of raw table ``table`` (``<table>*.parquet``) from ``landing``."""
+                 files_per_batch: int = 1000) -> DataFrame:
+    """Stream raw table ``table`` from ``landing``: ``<table>*.parquet``, files or folders."""
     return (spark.readStream.schema(RAW_SCHEMAS[table])
-            .option("pathGlobFilter", f"{table}*.parquet")
             .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing))
+            .parquet(f"{landing.rstrip('/')}/{table}*.parquet"))
 
 
 def _run(writer, paths: StreamPaths) -> None:
@@ -69,6 +68,8 @@ def _run(writer, paths: StreamPaths) -> None:
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    if not path_exists(spark, path):  # the stream brought no rows
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 

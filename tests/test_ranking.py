@@ -21,7 +21,7 @@ def test_bucket_formula_matches_ntile(spark, n, buckets):
 
 
 @pytest.mark.parametrize("seed,options", [(1, {"num_ranges": 11}), (2, {"num_ranges": 11}),
-                                          (3, {"num_ranges": 11}), (4, {"single_task_rows": 0}),
+                                          (3, {"num_ranges": 11}), (4, {}),
                                           (5, {})])
 def test_ntile_scores_match_builtin(spark, seed, options):
     rng = random.Random(seed)
