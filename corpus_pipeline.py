@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import contamination, credentials, jobs, neardup, tokens, toxicity
-from shelfwise.llm.storage import stored
+from shelfwise.sources.store import stored
 from shelfwise.session import checkpoint_dir
 
 
