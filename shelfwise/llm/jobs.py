@@ -91,8 +91,7 @@ def run_quality_sample(spark: SparkSession, location: str) -> DataFrame:
     The target is what annotators marked as good; the sample keeps half of all.
     """
     docs, labels = read(spark, location, "documents"), read(spark, location, "labels")
-    good = labels.where("quality = 1 AND doc_id IS NOT NULL").select("doc_id").distinct()
-    weights = quality.importance_weights(docs, docs.join(good, "doc_id", "left_semi"))
+    weights = quality.importance_weights(docs, quality.target_texts(docs, labels))
     return quality.resample(weights)
 
 

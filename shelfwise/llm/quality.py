@@ -56,6 +56,17 @@ def gram_counts(texts: DataFrame, text_col: str = "text") -> np.ndarray:
     return total
 
 
+def target_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 20_000,
+                 id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
+    """At most ``max_texts`` documents labelled as good, those with the smallest hashed ids.
+
+    The bound lets their ids reach every task, so that no text is moved.
+    """
+    good = (labels.where((labels[label_col] == 1) & labels[id_col].isNotNull()).select(id_col)
+            .distinct().orderBy(F.xxhash64(id_col), id_col).limit(max_texts))
+    return docs.join(F.broadcast(good), id_col, "left_semi")
+
+
 def importance_weights(docs: DataFrame, target: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """The log weight of every text: id, ``n_grams``, ``log_weight`` (mean per n-gram).
