@@ -5,6 +5,11 @@ documents are sorted by it, and those next to each other with a common prefix ar
 candidates. How deep the prefix reaches follows from how crowded a region is, so
 no region is too large to compare. Candidates are confirmed on their full shingle
 sets and joined into components.
+
+In a crowded region the few neighbours can miss a link. So a second search looks for
+links between different components through the rarest shingles of each set: two
+similar sets always share one of them. It leaves no link out, and as the forest has
+already joined the large groups, it has few pairs to look at.
 """
 
 from __future__ import annotations
@@ -18,11 +23,16 @@ from pyspark.sql import functions as F
 
 from ..sources.store import stored
 from .text import (WHITE_SPACE, WORD_BASE, RollingHash, lower_ascii, map_texts, mix, text_pieces,
-                   word_bounds, word_hashes)
+                   with_results, word_bounds, word_hashes)
 
 TREES, DEPTH, LEAST_DEPTH, NEIGHBOURS = 16, 6, 4, 4
+# Shingles are counted in 2**COUNT_BITS bins to tell common ones from rare ones. More
+# bins make the second search faster on very large tables, never its result different.
+COUNT_BITS = 18
 _SIGNATURE_FIELDS = pa.schema([
     ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("labels", pa.list_(pa.binary()))])
+_RARE_FIELDS = pa.schema([
+    ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("rare", pa.list_(pa.int64()))])
 _MULTIPLIERS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -43,6 +53,11 @@ def shingle_hashes(column: pa.Array, size: int
         yield rolling.of(at, np.minimum(at + size, np.repeat(first[1:], counts))), bounds
 
 
+def set_digest(hashes: np.ndarray) -> int:
+    """One signed 64-bit hash of a set of distinct hashes."""
+    return int(mix(hashes).sum(dtype=np.uint64).view(np.int64))
+
+
 def signatures(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
     """Per document: distinct shingles, a hash of the set, and a label for each tree."""
 
@@ -60,7 +75,7 @@ def signatures(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                     own = np.unique(hashes[a:b])
                     row, width = i * TREES * DEPTH * 4, DEPTH * 4
-                    out.append((len(own), int(mix(own).sum(dtype=np.uint64).view(np.int64)),
+                    out.append((len(own), set_digest(own),
                                 [raw[row + k * width:row + (k + 1) * width] for k in range(TREES)]
                                 if len(own) else None))
             columns = list(zip(*out)) or [()] * 3
@@ -102,6 +117,10 @@ def forest_candidates(nodes: DataFrame) -> DataFrame:
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
+    pairs = stored(pairs)
+    # Only texts that have a candidate need to move.
+    docs = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
+                     "doc_id", "left_semi")
     joined = (pairs.join(docs.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
               .join(docs.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"))
 
@@ -140,6 +159,72 @@ def components(links: DataFrame) -> DataFrame:
         before = now
 
 
+def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
+    """How common the shingles of each bin are, on a logarithmic scale of 0 to 255."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << COUNT_BITS, np.int64)
+        for batch in batches:
+            for hashes, _ in shingle_hashes(batch.column("text"), size):
+                totals += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64),
+                                      minlength=len(totals))
+        seen = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(totals[seen])],
+                                         names=["bin", "n"])
+
+    counted = (docs.select("text").mapInArrow(count, "bin int, n long")
+               .groupBy("bin").agg(F.sum("n").alias("n")).toArrow())
+    levels = np.zeros(1 << COUNT_BITS, np.uint8)
+    levels[counted["bin"].to_numpy()] = np.minimum(255, 8 * np.log2(1 + counted["n"].to_numpy()))
+    return levels
+
+
+def rare_shingles(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
+    """The rarest shingles of each document's set, rarest first.
+
+    Sets of a similarity of ``percent`` or more have at least that share of each set in
+    common. So all but that share, and one more, always hold a common shingle.
+    """
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for hashes, bounds in shingle_hashes(batch.column("text"), size):
+                level = levels[(hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+                ordered = (level.astype(np.uint64) << np.uint64(56)) | (hashes & np.uint64((1 << 56) - 1))
+                for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                    own = np.unique(hashes[a:b])
+                    least = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
+                    out.append((len(own), set_digest(own),
+                                np.unique(ordered[a:b])[:least].view(np.int64)))
+            yield with_results(batch, out, _RARE_FIELDS)
+
+    return map_texts(docs, "doc_id", "text", choose, _RARE_FIELDS)
+
+
+def links_between(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """All links between nodes (set_id, node, component) of different components."""
+    rare = rare_shingles(docs, size, percent, shingle_levels(docs, size))
+    keys = stored(rare.withColumnRenamed("doc_id", "node").join(nodes, ["node", "set_id"])
+                  .select("node", "component", "n_shingles", F.posexplode("rare").alias("at", "key")))
+    # Most shingles stand in one component only, those of large groups of copies included.
+    shared = (keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+              .where("low < high").select("key"))
+    keys = stored(keys.join(shared, "key", "left_semi"))
+    groups = keys.select("key", "component").distinct()
+    a, b = (keys.select("key", F.col("component").alias(f"component_{x}"), F.col("node").alias(x),
+                        F.col("n_shingles").alias(f"n_{x}"), (F.col("n_shingles") - F.col("at")).alias(f"left_{x}"))
+            for x in "ab")
+    # Components are paired before their members, so members of one never meet.
+    pairs = (groups.withColumnRenamed("component", "component_a")
+             .join(groups.withColumnRenamed("component", "component_b"), "key")
+             .where("component_a < component_b")
+             .join(a, ["key", "component_a"]).join(b, ["key", "component_b"])
+             # What follows the first common shingle bounds how much two sets can share.
+             .where(f"least(left_a, left_b) * {100 + percent} >= (n_a + n_b) * {percent}"))
+    return confirmed_links(pairs.select("a", "b").distinct(), docs, size, percent)
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group documents whose word shingle sets reach a Jaccard similarity of ``percent``.
@@ -158,6 +243,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
                    .where("node IS NOT NULL"))
     links = confirmed_links(forest_candidates(nodes), rows, shingle, percent)
     found = components(links)
+    grouped = nodes.select("set_id", "node").join(found, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    more = links_between(grouped, rows, shingle, percent)
+    found = components(more.union(found.toDF("a", "b")))
     return (signed.select("doc_id", "n_shingles", "set_id")
             .join(nodes.select("set_id", "node"), "set_id", "left")
             .withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
