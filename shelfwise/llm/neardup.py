@@ -28,7 +28,7 @@ from .text import (WHITE_SPACE, WORD_BASE, RollingHash, lower_ascii, map_texts,
 TREES, DEPTH, LEAST_DEPTH, NEIGHBOURS = 16, 6, 4, 4
 # Shingles are counted in 2**COUNT_BITS bins to tell common ones from rare ones. More
 # bins make the second search faster on very large tables, never its result different.
-COUNT_BITS = 18
+COUNT_BITS, BLOCK = 20, 4096
 _SIGNATURE_FIELDS = pa.schema([
     ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("labels", pa.list_(pa.binary()))])
 _RARE_FIELDS = pa.schema([
@@ -160,7 +160,16 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
-    """How common the shingles of each bin are, on a logarithmic scale of 0 to 255."""
+    """How common the shingles of each bin are: 0 up to the mean, then 32 steps a doubling.
+
+    Counts travel as blocks of bins, so their volume depends on the number of tasks
+    and bins only.
+    """
+
+    def blocks(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(totals, pa.int32()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+            names=["block", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << COUNT_BITS, np.int64)
@@ -168,15 +177,20 @@ def shingle_levels(docs: DataFrame, size: int) -> np.ndarray:
             for hashes, _ in shingle_hashes(batch.column("text"), size):
                 totals += np.bincount((hashes >> np.uint64(64 - COUNT_BITS)).astype(np.int64),
                                       minlength=len(totals))
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(totals[seen])],
-                                         names=["bin", "n"])
+        yield blocks({i: t for i, t in enumerate(totals.reshape(-1, BLOCK)) if t.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
+                totals[block] = totals.get(block, 0) + np.frombuffer(counts, np.int64)
+        yield blocks(totals)
 
-    counted = (docs.select("text").mapInArrow(count, "bin int, n long")
-               .groupBy("bin").agg(F.sum("n").alias("n")).toArrow())
-    levels = np.zeros(1 << COUNT_BITS, np.uint8)
-    levels[counted["bin"].to_numpy()] = np.minimum(255, 8 * np.log2(1 + counted["n"].to_numpy()))
-    return levels
+    fields = "block int, counts binary"
+    totals = np.ones((1 << COUNT_BITS) // BLOCK * BLOCK).reshape(-1, BLOCK)
+    for row in docs.select("text").mapInArrow(count, fields).repartition("block").mapInArrow(add, fields).collect():
+        totals[row.block] += np.frombuffer(row.counts, np.int64)
+    return np.clip(32 * np.log2(totals.ravel() / totals.mean()), 0, 255).astype(np.uint8)
 
 
 def rare_shingles(docs: DataFrame, size: int, percent: int, levels: np.ndarray) -> DataFrame:
@@ -206,23 +220,24 @@ def links_between(nodes: DataFrame, docs: DataFrame, size: int, percent: int) ->
     """All links between nodes (set_id, node, component) of different components."""
     rare = rare_shingles(docs, size, percent, shingle_levels(docs, size))
     keys = stored(rare.withColumnRenamed("doc_id", "node").join(nodes, ["node", "set_id"])
-                  .select("node", "component", "n_shingles", F.posexplode("rare").alias("at", "key")))
+                  .select("node", "component", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "key"))
+                  .withColumn("left", F.col("n") - F.col("at")).drop("at"))
     # Most shingles stand in one component only, those of large groups of copies included.
     shared = (keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
               .where("low < high").select("key"))
     keys = stored(keys.join(shared, "key", "left_semi"))
-    groups = keys.select("key", "component").distinct()
-    a, b = (keys.select("key", F.col("component").alias(f"component_{x}"), F.col("node").alias(x),
-                        F.col("n_shingles").alias(f"n_{x}"), (F.col("n_shingles") - F.col("at")).alias(f"left_{x}"))
-            for x in "ab")
+    groups = keys.groupBy("key", "component").agg(F.max("left").alias("left"), F.min("n").alias("n"))
+    # What follows the first common shingle bounds how much two sets can share.
+    near = "least({0}.left, {1}.left) * %d >= ({0}.n + {1}.n) * %d" % (100 + percent, percent)
     # Components are paired before their members, so members of one never meet.
-    pairs = (groups.withColumnRenamed("component", "component_a")
-             .join(groups.withColumnRenamed("component", "component_b"), "key")
-             .where("component_a < component_b")
-             .join(a, ["key", "component_a"]).join(b, ["key", "component_b"])
-             # What follows the first common shingle bounds how much two sets can share.
-             .where(f"least(left_a, left_b) * {100 + percent} >= (n_a + n_b) * {percent}"))
-    return confirmed_links(pairs.select("a", "b").distinct(), docs, size, percent)
+    pairs = (groups.alias("p").join(groups.alias("q"), F.expr(
+                 "p.key = q.key AND p.component < q.component AND " + near.format("p", "q")))
+             .join(keys.alias("a"), F.expr(
+                 "a.key = p.key AND a.component = p.component AND " + near.format("a", "q")))
+             .join(keys.alias("b"), F.expr(
+                 "b.key = q.key AND b.component = q.component AND " + near.format("a", "b")))
+             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+    return confirmed_links(pairs.distinct(), docs, size, percent)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
