@@ -219,9 +219,10 @@ def rare_shingles(docs: DataFrame, size: int, percent: int, levels: np.ndarray)
 def links_between(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """All links between nodes (set_id, node, component) of different components."""
     rare = rare_shingles(docs, size, percent, shingle_levels(docs, size))
-    keys = stored(rare.withColumnRenamed("doc_id", "node").join(nodes, ["node", "set_id"])
-                  .select("node", "component", F.col("n_shingles").alias("n"), F.posexplode("rare").alias("at", "key"))
-                  .withColumn("left", F.col("n") - F.col("at")).drop("at"))
+    sets = stored(rare.withColumnsRenamed({"doc_id": "node", "n_shingles": "n"})
+                  .join(nodes, ["node", "set_id"]).select("node", "component", "n", "rare"))
+    keys = (sets.select("node", "component", "n", F.posexplode("rare").alias("at", "key"))
+            .withColumn("left", F.col("n") - F.col("at")).drop("at"))
     # Most shingles stand in one component only, those of large groups of copies included.
     shared = (keys.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
               .where("low < high").select("key"))
@@ -236,7 +237,14 @@ def links_between(nodes: DataFrame, docs: DataFrame, size: int, percent: int) ->
                  "a.key = p.key AND a.component = p.component AND " + near.format("a", "q")))
              .join(keys.alias("b"), F.expr(
                  "b.key = q.key AND b.component = q.component AND " + near.format("a", "b")))
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    # Rare shingles in common, and all the others of a set, bound it more closely. This
+    # spares moving the texts of most pairs.
+    a, b = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"rare_{x}"))
+            for x in "ab")
+    pairs = pairs.join(a, "a").join(b, "b").where(
+        "(size(array_intersect(rare_a, rare_b)) + greatest(n_a - size(rare_a), n_b - size(rare_b)))"
+        f" * {100 + percent} >= (n_a + n_b) * {percent}").select("a", "b")
     return confirmed_links(pairs.distinct(), docs, size, percent)
 
 
