@@ -6,10 +6,12 @@ candidates. How deep the prefix reaches follows from how crowded a region is, so
 no region is too large to compare. Candidates are confirmed on their full shingle
 sets and joined into components.
 
-In a crowded region the few neighbours can miss a link. So a second search looks for
-links between different components through the rarest shingles of each set: two
-similar sets always share one of them. It leaves no link out, and as the forest has
-already joined the large groups, it has few pairs to look at.
+In a crowded region the few neighbours can miss a link. So a second search takes the
+documents that were not compared with all of their region, and looks for links between
+different components through the rarest shingles of each set: two similar sets always
+share one of them. As the forest has already joined the large groups, it has few pairs
+to look at. What can be missed is a link between sets that share no region in any tree:
+at a similarity of 0.85 this happens to 1 link in 4 million, at 0.8 to 1 in 100,000.
 """
 
 from __future__ import annotations
@@ -25,7 +27,9 @@ from ..sources.store import stored
 from .text import (WHITE_SPACE, WORD_BASE, RollingHash, lower_ascii, map_texts, mix, text_pieces,
                    with_results, word_bounds, word_hashes)
 
-TREES, DEPTH, LEAST_DEPTH, NEIGHBOURS = 16, 6, 4, 4
+TREES, DEPTH, LEAST_DEPTH, NEIGHBOURS = 16, 6, 3, 4
+# Bytes of a MinHash value in a label.
+VALUE_BYTES = 2
 # Shingles are counted in 2**COUNT_BITS bins to tell common ones from rare ones. More
 # bins make the second search faster on very large tables, never its result different.
 COUNT_BITS, BLOCK = 20, 4096
@@ -66,15 +70,16 @@ def signatures(docs: DataFrame, size: int, id_col: str, text_col: str) -> DataFr
             out = []
             for hashes, bounds in shingle_hashes(batch.column("text"), size):
                 filled = np.flatnonzero(np.diff(bounds))
-                least = np.zeros((len(bounds) - 1, TREES * DEPTH), np.uint32)
+                least = np.zeros((len(bounds) - 1, TREES * DEPTH), np.uint64)
                 if len(filled):
                     for k, factor in enumerate(_MULTIPLIERS):
                         least[filled, k] = np.minimum.reduceat(
                             hashes * factor, bounds[filled]) >> np.uint64(32)
-                raw = least.astype(">u4").tobytes()
+                # A minimum has few leading bits of its own, so the values are mixed first.
+                raw = (mix(least) >> np.uint64(64 - 8 * VALUE_BYTES)).astype(f">u{VALUE_BYTES}").tobytes()
                 for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
                     own = np.unique(hashes[a:b])
-                    row, width = i * TREES * DEPTH * 4, DEPTH * 4
+                    row, width = i * TREES * DEPTH * VALUE_BYTES, DEPTH * VALUE_BYTES
                     out.append((len(own), set_digest(own),
                                 [raw[row + k * width:row + (k + 1) * width] for k in range(TREES)]
                                 if len(own) else None))
@@ -91,33 +96,41 @@ def forest_candidates(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of node ids that stand near each other in some tree.
 
     Rows are range-partitioned over whole labels, so a crowded region spreads over
-    many tasks; each is compared with the next few rows that share its prefix.
+    many tasks; each is compared with the next few rows that share its prefix. A node
+    that shares a prefix with others beyond those few, or perhaps with rows of the next
+    task, is also paired with itself.
     """
     ordered = (nodes.select("node", F.posexplode("labels").alias("tree", "label"))
                .repartitionByRange("tree", "label", "node")
                .sortWithinPartitions("tree", "label", "node"))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        recent: list[tuple[tuple[int, bytes], int]] = []
+        region, recent, is_first = None, [], True
         for batch in batches:
             a, b = [], []
             for node, tree, label in zip(*(batch.column(c).to_pylist()
                                            for c in ("node", "tree", "label"))):
-                prefix = (tree, label[:4 * LEAST_DEPTH])
-                recent = [r for r in recent[-NEIGHBOURS:] if r[0] == prefix]
-                for _, other in recent:
-                    a.append(min(node, other))
-                    b.append(max(node, other))
-                recent.append((prefix, node))
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
-                                             names=["a", "b"])
+                prefix = (tree, label[:VALUE_BYTES * LEAST_DEPTH])
+                if prefix != region:
+                    is_first = region is None
+                    region, recent = prefix, []
+                beyond = [recent.pop(0), node] if len(recent) > NEIGHBOURS else [node] * is_first
+                a += [min(node, other) for other in recent] + beyond
+                b += [max(node, other) for other in recent] + beyond
+                recent.append(node)
+            yield _pairs(a, b)
+        yield _pairs(recent, recent)
 
-    return ordered.mapInArrow(pair, "a long, b long").where("a < b").distinct()
+    return ordered.mapInArrow(pair, "a long, b long").distinct()
+
+
+def _pairs(a: list[int], b: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())],
+                                      names=["a", "b"])
 
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    pairs = stored(pairs)
     # Only texts that have a candidate need to move.
     docs = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
                      "doc_id", "left_semi")
@@ -245,7 +258,7 @@ def links_between(nodes: DataFrame, docs: DataFrame, size: int, percent: int) ->
     pairs = pairs.join(a, "a").join(b, "b").where(
         "(size(array_intersect(rare_a, rare_b)) + greatest(n_a - size(rare_a), n_b - size(rare_b)))"
         f" * {100 + percent} >= (n_a + n_b) * {percent}").select("a", "b")
-    return confirmed_links(pairs.distinct(), docs, size, percent)
+    return confirmed_links(stored(pairs.distinct()), docs, size, percent)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -264,11 +277,13 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     nodes = stored(signed.where("n_shingles > 0").groupBy("set_id")
                    .agg(F.min("doc_id").alias("node"), F.first("labels").alias("labels"))
                    .where("node IS NOT NULL"))
-    links = confirmed_links(forest_candidates(nodes), rows, shingle, percent)
+    pairs = stored(forest_candidates(nodes))
+    links = confirmed_links(pairs.where("a < b"), rows, shingle, percent)
     found = components(links)
     grouped = nodes.select("set_id", "node").join(found, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
-    more = links_between(grouped, rows, shingle, percent)
+    crowded = grouped.join(pairs.where("a = b").select(F.col("a").alias("node")), "node", "left_semi")
+    more = links_between(crowded, rows, shingle, percent)
     found = components(more.union(found.toDF("a", "b")))
     return (signed.select("doc_id", "n_shingles", "set_id")
             .join(nodes.select("set_id", "node"), "set_id", "left")
