@@ -129,6 +129,31 @@ def _pairs(a: list[int], b: list[int]) -> pa.RecordBatch:
                                       names=["a", "b"])
 
 
+def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b, agreeing) whose labels do not rule out enough similarity.
+
+    MinHash values agree as often as the sets are similar. A pair is left out if it
+    agrees in 7 standard deviations fewer values than the least similarity lets expect.
+    """
+    share, values = percent / 100, TREES * DEPTH
+    least = values * share - 7 * (values * share * (1 - share)) ** 0.5
+
+    def agree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(c).flatten().to_pylist()), f">u{VALUE_BYTES}")
+                    .reshape(-1, values) for c in ("labels_a", "labels_b"))
+            same = (a == b).sum(axis=1)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(same, pa.int64())],
+                names=["a", "b", "agreeing"]).filter(pa.array(same >= least))
+
+    a, b = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"),
+                         F.col("labels").alias(f"labels_{x}")) for x in "ab")
+    return (pairs.join(a, "a").join(b, "b")
+            .where(f"least(n_a, n_b) * 100 >= greatest(n_a, n_b) * {percent}")
+            .select("a", "b", "labels_a", "labels_b").mapInArrow(agree, "a long, b long, agreeing long"))
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     # Only texts that have a candidate need to move.
@@ -229,8 +254,8 @@ def rare_shingles(docs: DataFrame, size: int, percent: int, levels: np.ndarray)
     return map_texts(docs, "doc_id", "text", choose, _RARE_FIELDS)
 
 
-def links_between(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """All links between nodes (set_id, node, component) of different components."""
+def rare_pairs(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Candidates for all links between nodes (set_id, node, component) of different components."""
     rare = rare_shingles(docs, size, percent, shingle_levels(docs, size))
     sets = stored(rare.withColumnsRenamed({"doc_id": "node", "n_shingles": "n"})
                   .join(nodes, ["node", "set_id"]).select("node", "component", "n", "rare"))
@@ -255,10 +280,9 @@ def links_between(nodes: DataFrame, docs: DataFrame, size: int, percent: int) ->
     # spares moving the texts of most pairs.
     a, b = (sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("rare").alias(f"rare_{x}"))
             for x in "ab")
-    pairs = pairs.join(a, "a").join(b, "b").where(
+    return pairs.join(a, "a").join(b, "b").where(
         "(size(array_intersect(rare_a, rare_b)) + greatest(n_a - size(rare_a), n_b - size(rare_b)))"
         f" * {100 + percent} >= (n_a + n_b) * {percent}").select("a", "b")
-    return confirmed_links(stored(pairs.distinct()), docs, size, percent)
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
@@ -275,16 +299,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     signed = stored(signatures(rows, shingle, "doc_id", "text"))
     # Equal sets are one node, so a group of copies costs no more than one text.
     nodes = stored(signed.where("n_shingles > 0").groupBy("set_id")
-                   .agg(F.min("doc_id").alias("node"), F.first("labels").alias("labels"))
+                   .agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n"),
+                        F.first("labels").alias("labels"))
                    .where("node IS NOT NULL"))
     pairs = stored(forest_candidates(nodes))
-    links = confirmed_links(pairs.where("a < b"), rows, shingle, percent)
-    found = components(links)
-    grouped = nodes.select("set_id", "node").join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    likely = stored(likely_pairs(pairs.where("a < b"), nodes, percent))
+    # The best partner of each node joins most of every group. Other pairs matter only
+    # where they would join two groups.
+    best = stored(likely.groupBy("b").agg(F.max_by("a", F.struct("agreeing", "a")).alias("a")).select("a", "b"))
+    found = components(confirmed_links(best, rows, shingle, percent))
+    grouped = stored(nodes.select("set_id", "node").join(found, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")))
+    a, b = (grouped.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
+    others = (likely.join(best, ["a", "b"], "left_anti").join(a, "a").join(b, "b")
+              .where("of_a <> of_b").select("a", "b"))
     crowded = grouped.join(pairs.where("a = b").select(F.col("a").alias("node")), "node", "left_semi")
-    more = links_between(crowded, rows, shingle, percent)
-    found = components(more.union(found.toDF("a", "b")))
+    more = stored(others.union(rare_pairs(crowded, rows, shingle, percent)).distinct())
+    found = components(confirmed_links(more, rows, shingle, percent).union(found.toDF("a", "b")))
     return (signed.select("doc_id", "n_shingles", "set_id")
             .join(nodes.select("set_id", "node"), "set_id", "left")
             .withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
