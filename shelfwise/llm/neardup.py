@@ -163,7 +163,8 @@ def confirmed_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int)
               .join(docs.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"))
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Few rows at a time, as both sets of each are held.
+        for batch in (b.slice(i, 100) for b in batches for i in range(0, len(b), 100)):
             sets = [[np.unique(h[i:j]) for h, bounds in shingle_hashes(batch.column(c), size)
                      for i, j in zip(bounds[:-1], bounds[1:])] for c in ("text_a", "text_b")]
             same = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]

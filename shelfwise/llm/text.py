@@ -110,8 +110,20 @@ WHITE_SPACE = separator_table(b" \t\n\x0b\x0c\r")
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word's bytes."""
-    return RollingHash(data.astype(np.uint64) + np.uint64(1), BYTE_BASE).of(starts, ends)
+    """A 64-bit hash of each word's bytes.
+
+    Words are taken in runs of about a quarter of ``PIECE_BYTES``, so a very long text
+    needs little more memory than others.
+    """
+    hashes, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + PIECE_BYTES // 4, "right")))
+        values = data[begin:ends[last - 1]].astype(np.uint64) + np.uint64(1)
+        hashes[first:last] = RollingHash(values, BYTE_BASE).of(
+            starts[first:last] - begin, ends[first:last] - begin)
+        first = last
+    return hashes
 
 
 def lower_ascii(data: np.ndarray) -> np.ndarray:
