@@ -3,7 +3,9 @@
 Random projections, shifted and cut into steps, put every vector into one bucket
 of each table. A query also visits neighbouring buckets, those first whose borders
 it lies closest to, since its neighbours are most likely to have slipped there.
-What the tables yield is merged and ranked by the exact inner product.
+Buckets follow the direction of a vector only, so long and short ones are found alike.
+What the tables yield is merged and ranked by the exact inner product. A query for
+which they yield too little is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -21,6 +23,8 @@ from ..sources.store import stored
 
 # Vectors and queries that meet in one row of the bucket join.
 _BLOCK = 512
+# Vector components that a task compares with a query that meets all vectors.
+_PART = 1 << 21
 
 
 class StableHash:
@@ -36,7 +40,9 @@ class StableHash:
 
     def buckets(self, vectors: np.ndarray, probes: int = 1) -> np.ndarray:
         """Bucket numbers (vector, table, probe), the most promising probes first."""
-        place = np.einsum("nd,dtc->ntc", vectors, self._axes) / self._width + self._shift
+        units = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares stay finite
+        units /= np.linalg.norm(units, axis=1, keepdims=True)
+        place = np.einsum("nd,dtc->ntc", units, self._axes) / self._width + self._shift
         home = np.floor(place)
         within = place - home
         # The squared way to each border crossed estimates how likely a miss is.
@@ -56,8 +62,16 @@ def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
             .withColumn("key", F.xxhash64("vector")))
 
 
+def _blocks(placed: DataFrame, cell: list[str]) -> DataFrame:
+    """The vectors of each cell, gathered into bounded blocks."""
+    counts = placed.groupBy(*cell).agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+    return (placed.join(counts, cell)
+            .groupBy(*cell, F.pmod(F.hash("key"), "blocks").alias("block"))
+            .agg(F.collect_list(F.struct("key", "vector")).alias("rows")).drop("block"))
+
+
 def _bucketed(vectors: DataFrame, probes: int, tables: int, cuts: int, width: float) -> DataFrame:
-    """A row for each vector, table and visited bucket, gathered into bounded blocks."""
+    """A row for each vector, table and visited bucket."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes: dict[int, StableHash] = {}
@@ -80,13 +94,19 @@ def _bucketed(vectors: DataFrame, probes: int, tables: int, cuts: int, width: fl
                          pa.array(buckets.ravel())],
                         names=["key", "vector", "size", "table", "bucket"])
 
-    cell = ["size", "table", "bucket"]
-    placed = vectors.select("key", "vector").mapInArrow(
+    return vectors.select("key", "vector").mapInArrow(
         place, "key long, vector array<double>, size int, table int, bucket long")
-    counts = placed.groupBy(*cell).agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    return (placed.join(counts, cell)
-            .groupBy(*cell, F.pmod(F.hash("key"), "blocks").alias("block"))
-            .agg(F.collect_list(F.struct("key", "vector")).alias("rows")).drop("block"))
+
+
+def _parted(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vectors dealt into parts that each suit a task, and each query once for every part."""
+    vectors, queries = (rows.select("key", "vector", F.size("vector").alias("size"))
+                        for rows in (vectors, queries))
+    parts = F.broadcast(vectors.groupBy("size").agg(F.count("*").alias("n")).select(
+        "size", F.ceil(F.col("n") * F.col("size") / _PART).alias("parts")))
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    return (vectors.join(parts, "size").withColumn("part", F.pmod("key", "parts")),
+            queries.join(parts, "size").withColumn("part", every))
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4,
@@ -97,9 +117,11 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     ``queries`` are rows like ``vectors``; a query never finds its own id. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, ties to the smaller id.
     Rows with a NULL id, or a vector that is NULL, zero or holds NULL or non-finite
-    components, take no part; vectors of different lengths never meet. ``width``
-    suits vectors of about unit length and grows with theirs. Equal vectors are
-    searched once, with the ``k + 1`` smallest ids that any answer can need.
+    components, take no part; vectors of different dimensions never meet. ``width``
+    is relative to vectors scaled to unit length. Equal vectors are searched once,
+    with the ``k + 1`` smallest ids that any answer can need. The buckets can miss
+    some neighbours, but a query for which they yield too few vectors at an acute
+    angle is answered from all vectors, so no answer is shorter than it must be.
     """
     # In blocks, one row stands for many pairs, and a crowded bucket for many blocks.
     usable = _usable(vectors, id_col, vector_col)
@@ -108,8 +130,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
                      .where(F.col("n") <= k + 1).groupBy("key")
                      .agg(F.first("vector").alias("vector"), F.collect_list("id").alias("ids")))
     asked = _usable(queries, id_col, vector_col).select("id", "key", "vector").dropDuplicates(["id", "key"])
-    points = _bucketed(classes, 1, tables, cuts, width)
-    visits = _bucketed(asked.dropDuplicates(["key"]), probes, tables, cuts, width)
+    wanted = asked.dropDuplicates(["key"])
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,14 +146,26 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
                      pa.array(np.take_along_axis(scores, top, 1).ravel())],
                     names=["query", "key", "score"])
 
-    found = (points.join(visits.withColumnRenamed("rows", "visits"), ["size", "table", "bucket"])
-             .select("rows", "visits").mapInArrow(rank, "query long, key long, score double")
-             .groupBy("query", "key").agg(F.max("score").alias("score")))
     best = lambda frame, own, n: (
         frame.withColumn("rank", F.row_number().over(
             Window.partitionBy(own).orderBy(F.desc("score"), "vec_id"))).where(F.col("rank") <= n))
-    answers = best(found.join(classes.select("key", "ids"), "key")
-                   .select("query", "score", F.explode("ids").alias("vec_id")), "query", k + 1)
+
+    def search(points: DataFrame, visits: DataFrame, cell: list[str]) -> DataFrame:
+        found = (_blocks(points, cell)
+                 .join(_blocks(visits, cell).withColumnRenamed("rows", "visits"), cell)
+                 .select("rows", "visits").mapInArrow(rank, "query long, key long, score double")
+                 .groupBy("query", "key").agg(F.max("score").alias("score")))
+        return best(found.join(classes.select("key", "ids"), "key")
+                    .select("query", "score", F.explode("ids").alias("vec_id")), "query", k + 1).drop("rank")
+
+    answers = stored(search(_bucketed(classes, 1, tables, cuts, width),
+                            _bucketed(wanted, probes, tables, cuts, width), ["size", "table", "bucket"]))
+    # Buckets favour small angles: short of k + 1 acute ones, better vectors may be unseen.
+    served = answers.where("score > 0").groupBy("query").count().where(F.col("count") > k)
+    short = wanted.join(served, wanted["key"] == served["query"], "left_anti")
+    if not short.isEmpty():
+        answers = (answers.join(served, "query", "left_semi")
+                   .unionByName(search(*_parted(classes, short), ["size", "part"])))
     return best(asked.select(F.col("id").alias("query_id"), F.col("key").alias("query"))
-                .join(answers.drop("rank"), "query").where("vec_id <> query_id"), "query_id", k
+                .join(answers, "query").where("vec_id <> query_id"), "query_id", k
                 ).select("query_id", "rank", "vec_id", "score")
