@@ -67,7 +67,7 @@ def _blocks(placed: DataFrame, cell: list[str]) -> DataFrame:
     counts = placed.groupBy(*cell).agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
     return (placed.join(counts, cell)
             .groupBy(*cell, F.pmod(F.hash("key"), "blocks").alias("block"))
-            .agg(F.collect_list(F.struct("key", "vector")).alias("rows")).drop("block"))
+            .agg(F.collect_list(F.struct("key", "id", "vector")).alias("rows")).drop("block"))
 
 
 def _bucketed(vectors: DataFrame, probes: int, tables: int, cuts: int, width: float) -> DataFrame:
@@ -88,19 +88,19 @@ def _bucketed(vectors: DataFrame, probes: int, tables: int, cuts: int, width: fl
                     n = buckets.shape[2]
                     repeated = pa.array(np.repeat(own, tables * n))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("key").take(repeated), column.take(repeated),
+                        [batch.column("key").take(repeated), batch.column("id").take(repeated), column.take(repeated),
                          pa.array(np.full(buckets.size, size, np.int32)),
                          pa.array(np.tile(np.repeat(np.arange(tables, dtype=np.int32), n), len(own))),
                          pa.array(buckets.ravel())],
-                        names=["key", "vector", "size", "table", "bucket"])
+                        names=["key", "id", "vector", "size", "table", "bucket"])
 
-    return vectors.select("key", "vector").mapInArrow(
-        place, "key long, vector array<double>, size int, table int, bucket long")
+    return vectors.select("key", "id", "vector").mapInArrow(
+        place, "key long, id long, vector array<double>, size int, table int, bucket long")
 
 
 def _parted(vectors: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vectors dealt into parts that each suit a task, and each query once for every part."""
-    vectors, queries = (rows.select("key", "vector", F.size("vector").alias("size"))
+    vectors, queries = (rows.select("key", "id", "vector", F.size("vector").alias("size"))
                         for rows in (vectors, queries))
     parts = F.broadcast(vectors.groupBy("size").agg(F.count("*").alias("n")).select(
         "size", F.ceil(F.col("n") * F.col("size") / _PART).alias("parts")))
@@ -128,7 +128,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
     order = Window.partitionBy("key").orderBy("id")
     classes = stored(usable.dropDuplicates(["key", "id"]).withColumn("n", F.row_number().over(order))
                      .where(F.col("n") <= k + 1).groupBy("key")
-                     .agg(F.first("vector").alias("vector"), F.collect_list("id").alias("ids")))
+                     .agg(F.first("vector").alias("vector"), F.min("id").alias("id"), F.collect_list("id").alias("ids")))
     asked = _usable(queries, id_col, vector_col).select("id", "key", "vector").dropDuplicates(["id", "key"])
     wanted = asked.dropDuplicates(["key"])
 
@@ -139,6 +139,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, tabl
                     (own.field("key").to_numpy(),
                      own.field("vector").flatten().to_numpy().reshape(len(own), -1))
                     for own in (batch.column(c)[i].values for c in ("visits", "rows")))
+                by_id = np.argsort(batch.column("rows")[i].values.field("id").to_numpy())
+                keys, rows = keys[by_id], rows[by_id]  # of equal scores, the smaller id stays
                 scores = asked_rows @ rows.T
                 top = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
                 yield pa.RecordBatch.from_arrays(
