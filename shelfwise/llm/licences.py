@@ -100,6 +100,8 @@ class LicenceAutomaton:
             for k, end in found_in[state].items():
                 found_in[self._link[state]].setdefault(k, end)
         self._found_in = found_in
+        # Fewer known words in a row than this hold neither a phrase nor a stretch.
+        self._least = min([min_words, *self.sizes[:self.n_phrases]])
         # Whole phrases that end wherever a state does: its own and its suffixes'.
         self._ends: list[list[int]] = [[] for _ in self._len]
         for k, phrase in enumerate(phrases):
@@ -165,8 +167,8 @@ class LicenceAutomaton:
             if length and not (len(edges) and edges[0][0] == 0):
                 close(total)
                 state = length = 0
-            # Single known words inside a block cannot hold a phrase or stretch.
-            keep = (edges[:, 1] - edges[:, 0] > 1) | (edges[:, 0] == 0) | (edges[:, 1] == len(ids))
+            # Runs of known words inside a block that are too short need no look.
+            keep = (edges[:, 1] - edges[:, 0] >= self._least) | (edges[:, 0] == 0) | (edges[:, 1] == len(ids))
             for start, end in edges[keep].tolist():
                 if start:
                     state = length = 0
