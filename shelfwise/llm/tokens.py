@@ -4,9 +4,9 @@ A rolling hash over the bytes cuts every text into content-defined chunks, so a
 passage that stands in several texts gives the same chunks in each. The inner
 part of a chunk is encoded once and looked up afterwards. A cut can fall inside
 a word, where separate encodings would differ from that of the whole text; the
-stretch around each cut is therefore encoded again, widened until both of its
-ends lie where the tokenizer always parts, which makes the joined tokens those
-of the whole text.
+stretch around each cut is therefore encoded by itself, from the last place before
+it to the next one after it where the tokenizer always parts, which makes the
+joined tokens those of the whole text.
 """
 
 from __future__ import annotations
@@ -83,7 +83,7 @@ class ChunkEncoder:
         """Chunk cores and the stretches that join them, in text order.
 
         Each content-defined cut lies between two safe points of its text. These
-        bound the stretch to encode again; what lies between stretches is a core.
+        bound the stretch that joins two cores; what lies between stretches is a core.
         """
         safe = _safe_points(data)
         starts = np.arange(max(0, len(data) - _WINDOW + 1))
