@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.columns import latest_per_key, net_line_amount, year_month
 from ..functions.joins import left_join_on_key
+from ..functions.ranking import global_positions
 
 
 def _sales_measures(amount: str = "total_order_amount", order: str = "order_id"):
@@ -50,10 +51,21 @@ def order_totals(items: DataFrame) -> DataFrame:
                  .alias("order_total")))
 
 
-def _rank_within_category(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("category").orderBy(
-        F.col("total_quantity_sold").desc_nulls_first(), F.col("product_id").asc())
-    return df.withColumn("product_rank", F.row_number().over(w))
+def _rank_within_category(df: DataFrame, top_n: int | None) -> DataFrame:
+    """Add ``product_rank``, without moving a large category to one task.
+
+    For the first ``top_n`` ranks Spark limits each category before the shuffle.
+    All ranks come from positions in one order of the table, by category first.
+    """
+    if top_n is not None:
+        w = Window.partitionBy("category").orderBy(
+            F.col("total_quantity_sold").desc_nulls_first(), F.col("product_id").asc())
+        return df.withColumn("product_rank", F.row_number().over(w)).filter(F.col("product_rank") <= top_n)
+    placed = global_positions(df, [("category", True), ("total_quantity_sold", False),
+                                   ("product_id", True)], "_place")
+    first = placed.groupBy(F.col("category").alias("_category")).agg(F.min("_place").alias("_first"))
+    return (placed.join(first, F.col("category").eqNullSafe(F.col("_category")))
+            .withColumn("product_rank", F.col("_place") - F.col("_first") + 1))
 
 
 def top_products_per_cat(products: DataFrame, items: DataFrame,
@@ -83,9 +95,7 @@ def top_products_per_cat(products: DataFrame, items: DataFrame,
     ranked = _rank_within_category(
         pairs.groupBy("product_id", "category")
         .agg(F.sum("_units").cast("bigint").alias("total_quantity_sold"),
-             F.sum("_amount").cast(amount_type).alias("total_amount")))
-    if top_n is not None:
-        ranked = ranked.filter(F.col("product_rank") <= top_n)
+             F.sum("_amount").cast(amount_type).alias("total_amount")), top_n)
     return ranked.select("product_id", "category", "total_quantity_sold",
                          "total_amount", F.col("product_rank").cast("int"))
 

@@ -111,6 +111,22 @@ def test_top_products_amounts_and_ties(spark):
     assert net[1] == D("80.00")
 
 
+def test_a_large_category_is_ranked_in_several_tasks(spark):
+    prods = products(spark, [(i, "a", "Toys" if i > 20 else None) for i in range(1, 401)])
+    lines = items(spark, [(i, i, i, i % 7, D("1.00"), D("0.00")) for i in range(1, 401)])
+    merge = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merge, "false")
+    try:
+        rows = sales.top_products_per_cat(prods, lines).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset(merge)
+    for category, ids in ((None, range(1, 21)), ("Toys", range(21, 401))):
+        own = sorted((r for r in rows if r.category == category), key=lambda r: r.product_rank)
+        assert [(r.product_id, r.product_rank) for r in own] == [
+            (i, n) for n, i in enumerate(sorted(ids, key=lambda i: (-(i % 7), i)), 1)]
+    assert len({r.task for r in rows if r.category == "Toys"}) > 1
+
+
 def test_duplicate_product_rows_multiply_pairs(spark):
     prods = products(spark, [(1, "a", "Toys"), (1, "a", "Toys"), (1, "a", "Games")])
     lines = items(spark, [(1, 10, 1, 2, D("10.00"), D("0.00"))])
