@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
-from . import (contamination, credentials, licences, neardup, neighbours, quality, substrings,
-               suffixes, tokens, toxicity)
+from . import (alignment, contamination, credentials, licences, neardup, neighbours, quality,
+               substrings, suffixes, token_counts, tokens, toxicity)
 
 # Rows whose hashed id falls here are never learned from.
 HELD_OUT = "crc32(cast(doc_id AS string)) % 5 = 0"
@@ -99,3 +99,16 @@ def run_nearest_neighbours(spark: SparkSession, location: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     vectors = read(spark, location, "embeddings")
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def run_token_counts(spark: SparkSession, location: str, limit: int = 512) -> DataFrame:
+    """Token counts of every document, and whether they exceed a context of ``limit``."""
+    counts = token_counts.count_tokens(read(spark, location, "documents"), tokens.read_tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def run_tokenizer_alignment(spark: SparkSession, location: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    return alignment.align_tokenizers(
+        read(spark, location, "documents"), tokens.read_tokenizer(), alignment.read_pieces(),
+        digest=True).withColumnRenamed("groups", "groups_sha256")

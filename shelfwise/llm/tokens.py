@@ -51,19 +51,23 @@ def _safe_points(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(visible[:-2] & (data[1:-1] == 32) & _LETTERS[data[2:]]) + 1
 
 
+def byte_pair_encoding(tokenizer: str):
+    """A fast encoder of a byte-level tokenizer's JSON, and the ids of its special tokens."""
+    import tiktoken
+
+    special = {t["content"]: t["id"] for t in json.loads(tokenizer)["added_tokens"]}
+    # In a byte-level vocabulary ids follow the order of the merges.
+    ranks = {piece: i for i, piece in enumerate(token_bytes(tokenizer))
+             if piece and i not in special.values()}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
+                             special_tokens=special), special
+
+
 class ChunkEncoder:
     """Encodes texts chunk by chunk and remembers chunks up to ``memory`` bytes of text."""
 
     def __init__(self, tokenizer: str, chunk_bytes: int = 1024, memory: int = 48 << 20):
-        import tiktoken
-
-        described = json.loads(tokenizer)
-        special = {t["content"]: t["id"] for t in described["added_tokens"]}
-        ranks = {piece: i for i, piece in enumerate(token_bytes(tokenizer))
-                 if piece and i not in special.values()}
-        # In a byte-level vocabulary ids follow the order of the merges.
-        encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
-                                     special_tokens=special)
+        encoding, special = byte_pair_encoding(tokenizer)
         self._plain = encoding.encode_ordinary
         self._with_special = partial(encoding.encode, allowed_special="all")
         self._special = re.compile("|".join(map(re.escape, special)) or "(?!)")
@@ -134,15 +138,20 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
     return map_texts(docs, id_col, text_col, encode, TOKEN_FIELDS)
 
 
-def token_bytes(tokenizer: str) -> list[bytes]:
-    """The bytes each id stands for.
+def byte_symbols() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
 
-    Byte-level vocabularies write a byte as a printable character: itself where
-    Latin-1 can print it, else the next free character from U+0100 on.
+    A byte is written as itself where Latin-1 can print it, else as the next free
+    character from U+0100 on.
     """
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def token_bytes(tokenizer: str) -> list[bytes]:
+    """The bytes each id stands for."""
+    byte_of = byte_symbols()
     described = json.loads(tokenizer)
     names = {i: bytes(map(byte_of.__getitem__, name))
              for name, i in described["model"]["vocab"].items()
