@@ -57,6 +57,8 @@ class Aligner:
         self._processor = SentencePieceProcessor(model_proto=pieces)
         self._pieces_a = token_bytes(tokenizer)
         self.pieces_b = [self._piece_bytes(i) for i in range(self._processor.vocab_size())]
+        self._sizes_a, self._sizes_b = (list(map(len, p)) for p in (self._pieces_a, self.pieces_b))
+        self._names = list(map(str, range(max(len(self._pieces_a), len(self.pieces_b)))))
         # Texts are parted only where no piece could reach across.
         self._split = ((lambda text: [text]) if any(_PARTS.search(b.decode("utf-8", "ignore"))
                                                     for b in self.pieces_b) else _PARTS.split)
@@ -101,22 +103,31 @@ class Aligner:
         return counts, groups, np.repeat(text, size), np.frombuffer(self._links, np.int64)[at]
 
     def _learn(self, part: str, a: list[int], b: list[int]) -> None:
-        raw, piece_a, piece_b = part.encode(), self._pieces_a, self.pieces_b
-        groups, links, i, j, first_a, first_b = [], [], 0, 0, 0, 0
-        same = b"".join([piece_a[t] for t in a]) == b"".join([piece_b[t] for t in b]) == raw
-        end_a, end_b = len(piece_a[a[0]]), len(piece_b[b[0]]) if b else 0
-        while same and i < len(a):
-            links.append(a[i] * len(piece_b) + b[j])
-            ahead = end_a - end_b
-            if ahead <= 0:
-                i += 1
-                end_a += len(piece_a[a[i]]) if i < len(a) else 0
-            if ahead >= 0:
-                j += 1
-                end_b += len(piece_b[b[j]]) if j < len(b) else 0
-            if ahead == 0:
-                groups.append(f"{','.join(map(str, a[first_a:i]))}|{','.join(map(str, b[first_b:j]))}")
-                first_a, first_b = i, j
+        raw, groups, links = part.encode(), [], []
+        same = (b"".join([self._pieces_a[t] for t in a]) == raw
+                == b"".join([self.pieces_b[t] for t in b]))
+        if same:
+            size_a, size_b, names, width = self._sizes_a, self._sizes_b, self._names, len(self.pieces_b)
+            rest_a, rest_b, x, y = iter(a), iter(b), -1, -1
+            end_a = end_b = 0
+            left = right = ""
+            # The token that ends first gives way to the next one of its side.
+            while end_a < len(raw) or end_b < len(raw):
+                if end_a == end_b:
+                    x, y = next(rest_a), next(rest_b)
+                    end_a, end_b = end_a + size_a[x], end_b + size_b[y]
+                    left, right = names[x], names[y]
+                elif end_a < end_b:
+                    x = next(rest_a)
+                    end_a += size_a[x]
+                    left += "," + names[x]
+                else:
+                    y = next(rest_b)
+                    end_b += size_b[y]
+                    right += "," + names[y]
+                links.append(x * width + y)
+                if end_a == end_b:
+                    groups.append(left + "|" + right)
         self.known[part] = len(self.groups)
         self.groups.append(";".join(groups) if same else None)
         self._counts.extend((len(a), len(b), len(groups), len(links)))
