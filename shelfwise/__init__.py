@@ -14,4 +14,4 @@ runnable jobs live in ``plans``.
 
 __all__ = ["__version__"]
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -1,4 +1,4 @@
-"""Previous and next row within a key, without putting a whole key in one task.
+"""Previous, next and last known values within a key, without one task per key.
 
 ``lag``/``lead`` over ``Window.partitionBy(key)`` send every row of a key to
 one task, so a key holding a large share of the rows becomes one long task.
@@ -61,3 +61,26 @@ def with_neighbour(df: DataFrame, key: str, order: Sequence[str], columns: Seque
         out = out.withColumn(prefix + c, F.when(F.col("_has"), F.col(prefix + c))
                              .otherwise(F.col(f"_from_next_range.{c}")))
     return out.drop("_has", "_from_next_range", "_range")
+
+
+def with_last_known(df: DataFrame, key: str, order: Sequence[str], column: str, name: str,
+                    num_ranges: int | None = None) -> DataFrame:
+    """Add ``name``: the last non-NULL ``column`` of the same ``key`` up to each row.
+
+    Rows are taken in ascending ``order``, NULL first. In a union of changes and events
+    this gives every event the state at its time, however many of either a key has:
+    nothing is paired. Ranges that hold no value of a key pass on that of earlier ones.
+    ``order`` should be unique within a key, so that a key can be cut anywhere.
+    """
+    ranged = _ranged(df, key, order, num_ranges)
+    so_far = (Window.partitionBy("_range", key).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("_here", F.last(column, ignorenulls=True).over(so_far))
+    # Rows without a value have a NULL place, which max_by passes over.
+    place = F.when(F.col(column).isNotNull(), F.struct(*order))
+    edges = ranged.groupBy("_range", key).agg(F.max_by(column, place).alias("_edge"))
+    earlier = (Window.partitionBy(key).orderBy("_range")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    edges = edges.select("_range", key, F.last("_edge", ignorenulls=True).over(earlier).alias("_before"))
+    return (local.join(edges, ["_range", key], "left")
+            .withColumn(name, F.coalesce("_here", "_before")).drop("_here", "_before", "_range"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_literal, latest_per_key
@@ -81,15 +81,18 @@ def days_of_supply(stock: DataFrame, velocity: DataFrame, products: DataFrame,
     units. Every product row with the pair's product id is attached, so a
     product listed twice yields two rows and an unknown product NULL names.
     """
-    joined = (stock.join(velocity, ["product_id", "store_id"], "left")
-              .join(products.select("product_id", "product_name", "category"),
-                    "product_id", "left"))
+    return describe_positions(stock.join(velocity, ["product_id", "store_id"], "left"),
+                              products, days)
+
+
+def describe_positions(positions: DataFrame, products: DataFrame, days: int = 90) -> DataFrame:
+    """Days of supply of positions given by ``current_stock`` and ``units_sold_90d``."""
     units = F.coalesce(F.col("units_sold_90d"), F.lit(0).cast("bigint"))
-    return joined.select(
+    named = positions.join(products.select("product_id", "product_name", "category"),
+                           "product_id", "left")
+    return named.select(
         "product_id", "store_id", "product_name", "category", "current_stock",
-        units.alias("units_sold_90d"),
-        F.coalesce(F.col("avg_daily_units"), F.lit(0).cast("decimal(38,4)"))
-        .alias("avg_daily_units"),
+        units.alias("units_sold_90d"), _per_day(units, days).alias("avg_daily_units"),
         supply_days(F.col("current_stock"), units, days).alias("days_of_supply"))
 
 
@@ -108,9 +111,14 @@ def inventory_health(inventory: DataFrame, items: DataFrame, sales: DataFrame,
                      risk: float = 7, overstock: float = 30) -> DataFrame:
     """Days-of-supply rows labelled Dead Stock, No Recent Sales, Stockout Risk,
     Healthy or Overstocked, using the rounded days of supply."""
-    dos = days_of_supply(latest_stock(inventory),
-                         sales_velocity(items, sales, as_of, days), products, days)
-    return dos.withColumn("stock_status", stock_status(
+    return with_status(days_of_supply(latest_stock(inventory),
+                                      sales_velocity(items, sales, as_of, days), products, days),
+                       risk, overstock)
+
+
+def with_status(supply: DataFrame, risk: float = 7, overstock: float = 30) -> DataFrame:
+    """Days-of-supply rows with their stock status."""
+    return supply.withColumn("stock_status", stock_status(
         F.col("units_sold_90d"), F.col("days_of_supply"), risk, overstock))
 
 
@@ -118,3 +126,54 @@ def stock_status_by_store(health: DataFrame) -> DataFrame:
     """Product positions per (store, stock status)."""
     return (health.groupBy("store_id", "stock_status")
             .agg(F.count(F.lit(1)).alias("positions")))
+
+
+def stock_balance(stock: DataFrame, velocity: DataFrame, days: int = 90, cover: int = 7,
+                  reserve: int = 30) -> DataFrame:
+    """(product_id, store_id, need, surplus) of every position without NULLs.
+
+    ``need`` is what lacks for ``cover`` days of sales at the pace of the last ``days``,
+    ``surplus`` what exceeds ``reserve`` days, both in whole units. As the reserve is no
+    shorter than the cover, no position has both.
+    """
+    if cover > reserve:
+        raise ValueError("reserve must be at least cover")
+    units = F.greatest(F.coalesce("units_sold_90d", F.lit(0)), F.lit(0))
+    held = F.greatest(F.col("current_stock").cast("long"), F.lit(0))
+
+    def sold_in(period: int) -> F.Column:  # rounded up
+        return F.floor((units * period + (days - 1)) / F.lit(days)).cast("long")
+
+    return (stock.dropna().join(velocity, ["product_id", "store_id"], "left")
+            .select("product_id", "store_id",
+                    F.greatest(sold_in(cover) - held, F.lit(0)).alias("need"),
+                    F.greatest(held - sold_in(reserve), F.lit(0)).alias("surplus")))
+
+
+def stock_transfer_plan(balance: DataFrame) -> DataFrame:
+    """Move each product's surplus to stores in need: from_store_id, to_store_id, units.
+
+    Per product, surpluses and needs are laid end to end on two lines of units. Where a
+    giver's stretch overlaps a taker's, that many units move. Every transfer ends a
+    giver's or a taker's stretch, so there are fewer transfers than stores that take part,
+    and the smaller of the two totals moves. The windows hold one product each, which has
+    at most one position per store.
+    """
+    line = Window.partitionBy("product_id").orderBy("store_id").rowsBetween(
+        Window.unboundedPreceding, -1)
+    product = Window.partitionBy("product_id")
+    moved = F.least(F.sum("need").over(product), F.sum("surplus").over(product))
+    laid = balance.where("need > 0 OR surplus > 0").withColumns({
+        "moved": moved, "from_store_id": F.when(F.col("surplus") > 0, F.col("store_id")),
+        "to_store_id": F.when(F.col("need") > 0, F.col("store_id")),
+        "at": F.coalesce(F.when(F.col("surplus") > 0, F.sum("surplus").over(line))
+                         .otherwise(F.sum("need").over(line)), F.lit(0))})
+    # Each place where a stretch begins, with the store that gives and takes from there on.
+    begun = (laid.where("at < moved").groupBy("product_id", "at", "moved")
+             .agg(F.max("from_store_id").alias("giver"), F.max("to_store_id").alias("taker")))
+    places = Window.partitionBy("product_id").orderBy("at")
+    end = F.coalesce(F.lead("at").over(places), F.col("moved"))
+    return begun.select("product_id",
+                        F.last("giver", ignorenulls=True).over(places).alias("from_store_id"),
+                        F.last("taker", ignorenulls=True).over(places).alias("to_store_id"),
+                        (end - F.col("at")).alias("units"))

@@ -175,3 +175,28 @@ def quarantine_orders(orders: DataFrame, rules: list[tuple[str, Column]] | None
     held = (tagged.filter(F.col("_reason").isNotNull())
             .select("order_id", "ingestion_date", F.col("_reason").alias("reason")))
     return passed, held
+
+
+def _row_digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row; NULL flags keep a value apart from its neighbour's."""
+    values = [F.col(c) for c in columns]
+    flags = [value.isNull() for value in values]
+    return [F.xxhash64(*flags, *values).alias("_h1"),
+            F.xxhash64(F.lit(1), *flags, *values).alias("_h2")]
+
+
+def row_differences(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """(id, missing_rows, extra_rows) for ids whose stored rows are not those due.
+
+    ``id`` is the first column. Stored rows count 1 and due rows -1; per distinct row the
+    sum is zero where both sides hold it equally often. Only ids and 128-bit digests of
+    the rows are shuffled, and a hot or NULL id is spread by its digests.
+    """
+    columns = due.columns
+    signed = [side.select(F.col(columns[0]).alias("id"), *_row_digest(columns), F.lit(sign).alias("_n"))
+              for side, sign in ((stored, 1), (due, -1))]
+    surplus = (reduce(DataFrame.unionByName, signed).groupBy("id", "_h1", "_h2")
+               .agg(F.sum("_n").alias("_n")).where("_n <> 0"))
+    return surplus.groupBy("id").agg(
+        F.sum(F.greatest(-F.col("_n"), F.lit(0))).alias("missing_rows"),
+        F.sum(F.greatest(F.col("_n"), F.lit(0))).alias("extra_rows"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import latest_per_key, net_line_amount, year_month
 from ..functions.joins import left_join_on_key
 from ..functions.ranking import global_positions
+from ..functions.sequences import with_last_known
 
 
 def _sales_measures(amount: str = "total_order_amount", order: str = "order_id"):
@@ -68,14 +69,13 @@ def _rank_within_category(df: DataFrame, top_n: int | None) -> DataFrame:
             .withColumn("product_rank", F.col("_place") - F.col("_first") + 1))
 
 
-def top_products_per_cat(products: DataFrame, items: DataFrame,
-                         amount: str = "unit_price", top_n: int | None = None) -> DataFrame:
-    """Sold products ranked by units within their category.
+def sold_products(products: DataFrame, items: DataFrame, amount: str = "unit_price") -> DataFrame:
+    """Units and amount sold per product and category.
 
     Every product row pairs with every order line of the same product id, so a
     product listed twice counts its lines twice. ``total_amount`` sums unit
     prices (quantity and discount ignored) unless ``amount="net"``, which sums
-    quantity x unit price - discount. Ties rank the lower product id first.
+    quantity x unit price - discount.
 
     The lines are aggregated per product before the join: the join then sees
     one row per sold product instead of every line, and a product that holds a
@@ -92,10 +92,18 @@ def top_products_per_cat(products: DataFrame, items: DataFrame,
                    .agg(F.sum("quantity").alias("_units"),
                         F.sum(amount_expr).alias("_amount")))
     pairs = products.select("product_id", "category").join(per_product, "product_id")
-    ranked = _rank_within_category(
-        pairs.groupBy("product_id", "category")
-        .agg(F.sum("_units").cast("bigint").alias("total_quantity_sold"),
-             F.sum("_amount").cast(amount_type).alias("total_amount")), top_n)
+    return (pairs.groupBy("product_id", "category")
+            .agg(F.sum("_units").cast("bigint").alias("total_quantity_sold"),
+                 F.sum("_amount").cast(amount_type).alias("total_amount")))
+
+
+def top_products_per_cat(products: DataFrame, items: DataFrame,
+                         amount: str = "unit_price", top_n: int | None = None) -> DataFrame:
+    """:func:`sold_products` ranked by units within their category.
+
+    Ties rank the lower product id first.
+    """
+    ranked = _rank_within_category(sold_products(products, items, amount), top_n)
     return ranked.select("product_id", "category", "total_quantity_sold",
                          "total_amount", F.col("product_rank").cast("int"))
 
@@ -122,6 +130,7 @@ def star_slice(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],
     Each dimension is left-joined on its key (rows without a match keep NULL
     attributes, and NULL keys are spread instead of meeting in one task);
     dimensions should hold one row per key, e.g. from :func:`current_rows`.
+    Joins hash all columns of the fact, so it should hold only those in use.
     """
     joined = fact
     for dim, key in dimensions:
@@ -132,7 +141,8 @@ def star_slice(fact: DataFrame, dimensions: list[tuple[DataFrame, str]],
 def sales_by_store_city_month(sales: DataFrame, stores_raw: DataFrame) -> DataFrame:
     """Star slice: sales per store city and month, city from the current store row."""
     stores = current_rows(stores_raw, "store_id").select("store_id", "city")
-    return star_slice(sales, [(stores, "store_id")], ["city", *year_month("order_date")],
+    fact = sales.select("store_id", "order_date", "order_id", "total_order_amount")
+    return star_slice(fact, [(stores, "store_id")], ["city", *year_month("order_date")],
                       _sales_measures())
 
 
@@ -140,7 +150,8 @@ def sales_by_region_month(sales: DataFrame, customers_raw: DataFrame) -> DataFra
     """Star slice: sales per customer region and month, region as it is now."""
     customers = (current_rows(customers_raw, "customer_id", CUSTOMER_TIE_BREAK)
                  .select("customer_id", "region"))
-    return star_slice(sales, [(customers, "customer_id")],
+    fact = sales.select("customer_id", "order_date", "order_id", "total_order_amount")
+    return star_slice(fact, [(customers, "customer_id")],
                       ["region", *year_month("order_date")], _sales_measures())
 
 
@@ -172,3 +183,48 @@ def store_staffing(employees_raw: DataFrame, stores_raw: DataFrame) -> DataFrame
     stores = current_rows(stores_raw, "store_id").select("store_id", "store_name", "city")
     return (left_join_on_key(staff, stores, "store_id")
             .select("store_id", "store_name", "city", "headcount", "payroll"))
+
+
+def cost_history(products_raw: DataFrame) -> DataFrame:
+    """(product_id, since, known): what each product cost from when on.
+
+    ``known`` is a struct, so that an unknown cost still replaces an earlier one. The
+    earliest cost also counts for all time before it, which ``since`` NULL stands for.
+    Of several costs loaded at one instant the greatest counts.
+    """
+    costs = (products_raw.where("product_id IS NOT NULL")
+             .groupBy("product_id", F.col("ingestion_date").alias("since"))
+             .agg(F.struct(F.max("cost").alias("cost")).alias("known")))
+    first = F.min_by("known", F.struct(F.col("since").isNotNull(), "since"))
+    always = costs.groupBy("product_id").agg(first.alias("known"))
+    return costs.where("since IS NOT NULL").unionByName(
+        always.withColumn("since", F.lit(None).cast("timestamp_ntz")))
+
+
+def product_margin_month(items: DataFrame, orders: DataFrame, products_raw: DataFrame,
+                         num_ranges: int | None = None) -> DataFrame:
+    """Revenue, cost and margin per product and month of the order.
+
+    ``orders`` holds one row per order id. Each line is costed at what its product cost
+    when the order was placed: lines and cost changes are sorted together by product and
+    time, and the last known cost is carried along, so a product with many lines or many
+    changes is neither joined pairwise nor kept in one task. Lines whose amount or cost is
+    unknown add only to ``lines_left_out``.
+    """
+    lines = left_join_on_key(
+        items.select("order_item_id", "order_id", "product_id", "quantity",
+                     net_line_amount().alias("net")),
+        orders.select("order_id", F.col("order_timestamp").alias("since")), "order_id")
+    events = lines.withColumn("is_line", F.lit(True)).unionByName(
+        cost_history(products_raw).withColumn("is_line", F.lit(False)), allowMissingColumns=True)
+    costed = with_last_known(events, "product_id", ["since", "is_line", "order_item_id"], "known",
+                             "current", num_ranges).where("is_line")
+    cost = F.col("quantity").cast("decimal(10,0)") * F.col("current.cost")
+    counted = F.col("net").isNotNull() & cost.isNotNull()
+    sums = costed.groupBy("product_id", *year_month("since")).agg(
+        F.sum(F.when(counted, F.col("net"))).cast("decimal(38,2)").alias("revenue"),
+        F.sum(F.when(counted, cost)).cast("decimal(38,2)").alias("cost"),
+        F.count_if(~counted).alias("lines_left_out"))
+    return sums.select("product_id", "year", "month", "revenue", "cost",
+                       (F.col("revenue") - F.col("cost")).cast("decimal(38,2)").alias("margin"),
+                       "lines_left_out")

@@ -16,8 +16,7 @@ from ..operators import staging as stg
 from ..sources.raw import RawTables, conform_batch, raw_path
 from ..sources.schemas import RAW_SCHEMAS
 from ..session import checkpoint_dir
-from ..sources.store import (KeyBlockTable, Warehouse, file_versions, list_children,
-                             path_exists)
+from ..sources.store import KeyBlockTable, Warehouse, file_versions
 from .history import source_tag
 
 RAW = "raw_data"
@@ -34,28 +33,27 @@ def batch_id(source: str, loaded_at: datetime) -> str:
 
 def raw_table(spark: SparkSession, name: str, warehouse: Warehouse | None = None) -> DataFrame:
     """All batches loaded so far into raw table ``name``, typed as declared."""
-    root = (warehouse or Warehouse(spark)).path(RAW, name)
-    loads = [c for c in list_children(spark, root) if c.startswith("load=")
-             and path_exists(spark, f"{root}/{c}/_SUCCESS")]
+    wh = warehouse or Warehouse(spark)
+    loads = wh.loads(name, RAW)
     if not loads:
         return spark.createDataFrame([], RAW_SCHEMAS[name])
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(*[f"{root}/{c}" for c in loads])
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(
+        *[f"{wh.path(RAW, name)}/load={load}" for load in loads])
 
 
 def load_raw_batch(spark: SparkSession, name: str, source: str, loaded_at: datetime,
                    warehouse: Warehouse | None = None) -> DataFrame:
     """Append one landed file (or folder) to raw table ``name``; returns the batch rows.
 
-    The batch is written to its own folder named after :func:`batch_id` of its
-    files, so a rerun after a stop replaces that folder instead of appending
-    twice, while new files at the same path add to what was loaded before.
+    The load is named after :func:`batch_id` of its files, so a rerun adds nothing,
+    while new files at the same path add to what was loaded before. All loads are
+    readable as ``raw_data.<name>``.
     """
     wh = warehouse or Warehouse(spark)
     landed = conform_batch(spark.read.parquet(source), name, loaded_at)
-    files = file_versions(spark, source)
-    target = f"{wh.path(RAW, name)}/load={batch_id(f'{source}|{files}', loaded_at)}"
-    landed.write.mode("overwrite").parquet(target)
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(target)
+    load = batch_id(f"{source}|{file_versions(spark, source)}", loaded_at)
+    wh.append_load(landed, load, name, RAW)
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{wh.path(RAW, name)}/load={load}")
 
 
 def load_raw_tables(spark: SparkSession, landing: str, loaded_at: datetime = DEFAULT_LOAD_TIME,

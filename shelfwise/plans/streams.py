@@ -8,10 +8,15 @@ Running a job again only processes files that arrived since.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from ..sources.raw import RawTables
 from ..streaming import jobs as st
+from ..streaming.inventory import stream_inventory_health
 from .history import source_tag
+from .warehouse import PERIOD_CLOSE
 
 
 def _paths(spark: SparkSession, job: str, landing: str) -> st.StreamPaths:
@@ -56,3 +61,13 @@ def run_stream_customer_history(spark: SparkSession, landing: str) -> DataFrame:
     customers = st.read_landing(spark, landing, "customers_raw")
     return st.stream_customer_history(
         spark, customers, _paths(spark, "customer_history", landing))
+
+
+def run_stream_inventory_health(spark: SparkSession, landing: str,
+                                as_of: date = PERIOD_CLOSE) -> DataFrame:
+    """Keep stock status current as order lines, orders and stock readings arrive."""
+    lines, orders, readings = (st.read_landing(spark, landing, table) for table in
+                               ("order_items_raw", "orders_raw", "inventory_raw"))
+    return stream_inventory_health(
+        spark, lines, orders, readings, RawTables(spark, landing).products_raw,
+        _paths(spark, f"inventory_health_{as_of}", landing), as_of)

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from ..operators import inventory as inv
 from ..operators import quality as qa
 from ..operators import sales
 from ..operators import staging as stg
-from ..sources.raw import RawTables
-from ..sources.store import Warehouse, publish_view, stored
+from ..operators.maintenance import latest_by_key
+from ..sources.raw import RawTables, raw_path
+from ..sources.store import Warehouse, stored
 
 PERIOD_CLOSE = date(2026, 1, 1)
 
@@ -35,11 +37,10 @@ def _wh(spark: SparkSession, warehouse: Warehouse | None) -> Warehouse:
     return warehouse or Warehouse(spark)
 
 
-def staged(spark: SparkSession, location: str, as_of: date = PERIOD_CLOSE,
-           publish: bool = False) -> dict[str, DataFrame]:
-    """The eight staging results, optionally published as session views."""
+def staged(spark: SparkSession, location: str, as_of: date = PERIOD_CLOSE) -> dict[str, DataFrame]:
+    """The eight staging results over the files at ``location``."""
     raw = RawTables(spark, location)
-    views = {
+    return {
         "stg_dim_customers": stg.stg_dim_customers(raw.customers_raw),
         "stg_dim_products": stg.stg_dim_products(raw.products_raw),
         "stg_dim_stores": stg.stg_dim_stores(raw.stores_raw),
@@ -49,13 +50,27 @@ def staged(spark: SparkSession, location: str, as_of: date = PERIOD_CLOSE,
         "stg_fact_inventory": stg.stg_fact_inventory(raw.inventory_raw),
         "stg_dim_time": stg.stg_dim_time(spark, as_of),
     }
-    if publish:
-        views = {name: publish_view(df, name) for name, df in views.items()}
-    return views
+
+
+def publish_staging(wh: Warehouse, source_of: Callable[[str], str], as_of: date = PERIOD_CLOSE,
+                    only: str | None = None) -> dict[str, DataFrame]:
+    """Keep the staging results as catalog views ``staging.stg_*`` and return them.
+
+    ``source_of`` gives the SQL name of a raw table: a catalog table or quoted files.
+    """
+    queries = {name: stg.staging_query(name, source_of(raw))
+               for name, (raw, _) in stg.PROJECTIONS.items()}
+    queries["stg_dim_time"] = stg.calendar_query(as_of)
+    return {name: wh.publish_view(query, name) for name, query in queries.items()
+            if only in (None, name)}
+
+
+def _files(location: str) -> Callable[[str], str]:
+    return lambda raw: "parquet.`" + raw_path(location, raw).replace("`", "``") + "`"
 
 
 def _staging_view(spark: SparkSession, location: str, name: str) -> DataFrame:
-    return publish_view(staged(spark, location)[name], name)
+    return publish_staging(_wh(spark, None), _files(location), only=name)[name]
 
 
 def run_stg_dim_customers(spark: SparkSession, location: str) -> DataFrame:
@@ -207,6 +222,16 @@ def build_marts(spark: SparkSession, fact_sales: DataFrame, dim_products: DataFr
             "inventory_health": done["inventory_health"]}
 
 
+def rebuild(wh: Warehouse, views: dict[str, DataFrame], as_of: date,
+            source: str) -> dict[str, DataFrame]:
+    """Replace the thirteen stored tables by what the staging results now hold."""
+    tables = _concurrently({
+        name: (lambda name=name, view=view: wh.publish_table(views[view], name, DWH, source=source))
+        for name, view in DIMENSIONS.items()})
+    return tables | build_marts(wh.spark, tables["fact_sales"], tables["dim_products"],
+                                tables["dim_order_items"], tables["fact_inventory"], as_of, wh)
+
+
 def build_warehouse(spark: SparkSession, location: str, as_of: date = PERIOD_CLOSE,
                     warehouse: Warehouse | None = None) -> DataFrame:
     """Full rebuild: stage, store dimensions, facts and calendar, then the marts.
@@ -215,14 +240,8 @@ def build_warehouse(spark: SparkSession, location: str, as_of: date = PERIOD_CLO
     inputs gives the same tables. Returns (table_name, row_count) per table.
     """
     wh = _wh(spark, warehouse)
-    views = staged(spark, location, as_of, publish=True)
-    tables = _concurrently({
-        name: (lambda name=name, view=view: wh.publish_table(views[view], name, DWH, source=location))
-        for name, view in DIMENSIONS.items()})
-    tables.update(build_marts(spark, tables["fact_sales"], tables["dim_products"],
-                              tables["dim_order_items"], tables["fact_inventory"],
-                              as_of, wh))
-    return qa.table_row_counts(tables)
+    publish_staging(wh, _files(location), as_of)
+    return qa.table_row_counts(rebuild(wh, staged(spark, location, as_of), as_of, location))
 
 
 def run_build_warehouse(spark: SparkSession, location: str) -> DataFrame:
@@ -350,6 +369,21 @@ def run_stock_status_by_store(spark: SparkSession, location: str,
     return inv.stock_status_by_store(inv.inventory_health(stock, items, fact, products, as_of))
 
 
+def run_stock_transfer_plan(spark: SparkSession, location: str,
+                            as_of: date = PERIOD_CLOSE) -> DataFrame:
+    """Transfers of each product from stores with too much stock to stores about to run out."""
+    stock, items, fact, _ = _inventory_inputs(spark, location)
+    return inv.stock_transfer_plan(inv.stock_balance(
+        inv.latest_stock(stock), inv.sales_velocity(items, fact, as_of)))
+
+
+def run_product_margin_month(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue, cost and margin per product and month, at the cost known at order time."""
+    raw = RawTables(spark, location)
+    orders = latest_by_key(stg.stg_fact_sales(raw.orders_raw, keep_load_time=True), "order_id")
+    return sales.product_margin_month(raw.order_items_raw, orders, raw.products_raw)
+
+
 def run_order_totals(spark: SparkSession, location: str) -> DataFrame:
     """Net amount of every order from its lines."""
     return sales.order_totals(staged(spark, location)["stg_dim_order_items"])
@@ -452,6 +486,24 @@ def run_data_tests(spark: SparkSession, location: str,
     return check_warehouse(report) if raise_on_failure else report
 
 
+def audit_stored_tables(wh: Warehouse, location: str, schema: str = DWH,
+                        raise_on_difference: bool = False) -> DataFrame:
+    """Compare the stored dimensions and facts, as they stand, with their raw sources.
+
+    Returns (table_name, id, missing_rows, extra_rows) for every id with a difference; a
+    changed row is one missing and one extra row. Nothing is rebuilt or repaired. With
+    ``raise_on_difference`` any row raises :class:`DataTestFailure`.
+    """
+    views = staged(wh.spark, location)
+    found = [qa.row_differences(wh.table(name, schema), views[view])
+             .select(F.lit(name).alias("table_name"), "id", "missing_rows", "extra_rows")
+             for name, view in DIMENSIONS.items() if name != "dim_time"]
+    report = reduce(DataFrame.unionByName, found)
+    if raise_on_difference and not report.isEmpty():
+        raise DataTestFailure(f"stored tables of {schema} differ from their raw sources")
+    return report
+
+
 def run_table_row_counts(spark: SparkSession, location: str) -> DataFrame:
     """Rows in each of the seven raw tables."""
     raw = RawTables(spark, location)

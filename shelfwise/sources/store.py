@@ -126,13 +126,17 @@ class Warehouse:
             if partitioned:
                 spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
-    def as_it_stands(self, name: str, source: str, schema: str = "dwh") -> DataFrame | None:
-        """The stored table, or None if absent or built from another source."""
+    def built_from(self, name: str, schema: str = "dwh") -> str | None:
+        """What the stored table was built from as noted with it, None if it is absent."""
         if not self.spark.catalog.tableExists(f"{schema}.{name}"):
             return None
         noted = {r["key"]: r["value"] for r in
                  self.spark.sql(f"SHOW TBLPROPERTIES {_quote(f'{schema}.{name}')}").collect()}
-        if noted.get("built.from") not in (None, "", source):
+        return noted.get("built.from", "")
+
+    def as_it_stands(self, name: str, source: str, schema: str = "dwh") -> DataFrame | None:
+        """The stored table, or None if absent or built from another source."""
+        if self.built_from(name, schema) not in ("", source):
             return None
         self.spark.catalog.refreshTable(f"{schema}.{name}")
         return self.table(name, schema)
@@ -143,6 +147,48 @@ class Warehouse:
     def versioned(self, name: str, schema: str = "dwh") -> "VersionedTable":
         return VersionedTable(self.spark, self.path(schema, name))
 
+    def publish_view(self, query: str, name: str, schema: str = "staging") -> DataFrame:
+        """Keep a query in the catalog as a view; whoever reads it gets current rows.
+
+        The view belongs to the catalog, not to the session, so other sessions see it,
+        and with a shared metastore later applications too.
+        """
+        qualified = _quote(f"{schema}.{name}")
+        with _CATALOG:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)}")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {query}")
+        return self.spark.table(qualified)
+
+    def append_load(self, rows: DataFrame, load: str, name: str, schema: str = "raw_data") -> None:
+        """Add ``rows`` to a table that grows by named loads; a finished load is kept as it is.
+
+        Every load is one partition. It enters the catalog after its files are complete,
+        so readers see all of it or nothing, and sessions that have read the table before
+        see it too. A load that was interrupted is written again.
+        """
+        root = self.path(schema, name)
+        if not path_exists(self.spark, f"{root}/load={load}/_SUCCESS"):
+            rows.write.mode("overwrite").parquet(f"{root}/load={load}")
+        qualified = _quote(f"{schema}.{name}")
+        with _CATALOG:
+            loads = [load]
+            if self.built_from(name, schema) != root:  # not yet named, or named elsewhere
+                loads = self.loads(name, schema)
+                columns = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in rows.schema)
+                self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(schema)}")
+                self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+                self.spark.sql(f"CREATE TABLE {qualified} ({columns}, `load` STRING) USING parquet "
+                               f"PARTITIONED BY (`load`) LOCATION '{root}' "
+                               f"TBLPROPERTIES ('built.from' = '{root}')")
+            parts = " ".join(f"PARTITION (`load` = '{done}')" for done in loads)
+            self.spark.sql(f"ALTER TABLE {qualified} ADD IF NOT EXISTS {parts}")
+
+    def loads(self, name: str, schema: str = "raw_data") -> list[str]:
+        """Names of the finished loads of a table."""
+        root = self.path(schema, name)
+        return [child.removeprefix("load=") for child in list_children(self.spark, root)
+                if child.startswith("load=") and path_exists(self.spark, f"{root}/{child}/_SUCCESS")]
+
 
 def stored(frame: DataFrame) -> DataFrame:
     """Write an intermediate table to the shared checkpoint folder and read it back.
@@ -155,12 +201,6 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Expose an unstored staging result as an always-fresh session view."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
-
-
 _VERSION = re.compile(r"^v=(\d{9})$")
 
 

@@ -247,6 +247,14 @@ def _history_tail() -> StructType:
 
 # -- native stateful aggregation -------------------------------------------------------
 
+def reading() -> Column:
+    """A stock reading as a struct whose maximum is the newest one, NULL being newest."""
+    parts = []
+    for name in ("inventory_date", "inventory_timestamp", "inventory_event_id", "stock_level"):
+        parts += [F.col(name).isNull().alias(f"{name}_null"), F.col(name)]
+    return F.struct(*parts)
+
+
 def stream_latest_stock(spark: SparkSession, inventory: DataFrame,
                         paths: StreamPaths) -> DataFrame:
     """Keep the newest stock level per (product, store) in streaming state.
@@ -256,15 +264,9 @@ def stream_latest_stock(spark: SparkSession, inventory: DataFrame,
     reading replaces it only if it sorts first.
     """
     readings = stg.stg_fact_inventory(inventory)
-    newest = F.struct(
-        F.col("inventory_date").isNull().alias("d_null"), F.col("inventory_date").alias("d"),
-        F.col("inventory_timestamp").isNull().alias("t_null"),
-        F.col("inventory_timestamp").alias("t"),
-        F.col("inventory_event_id").isNull().alias("e_null"),
-        F.col("inventory_event_id").alias("e"), F.col("stock_level").alias("stock"))
     state = (readings.groupBy("product_id", "store_id")
-             .agg(F.max(newest).alias("newest"))
-             .select("product_id", "store_id", F.col("newest.stock").alias("current_stock")))
+             .agg(F.max(reading()).alias("newest"))
+             .select("product_id", "store_id", F.col("newest.stock_level").alias("current_stock")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(paths.output)

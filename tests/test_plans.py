@@ -55,8 +55,8 @@ def test_monthly_sales_reads_three_columns(raw):
 
 
 def test_lines_are_summed_before_meeting_the_catalogue(raw):
-    ranked = sales.top_products_per_cat(raw.products_raw, raw.order_items_raw)
-    text = ranked._jdf.queryExecution().optimizedPlan().toString()
+    sold = sales.sold_products(raw.products_raw, raw.order_items_raw)
+    text = sold._jdf.queryExecution().optimizedPlan().toString()
     join_at = text.index("Join Inner")
     # The per-product aggregate of the lines sits below the join.
     assert "Aggregate [product_id" in text[join_at:]
@@ -66,3 +66,10 @@ def test_null_keys_are_spread_in_star_slices(raw):
     sliced = sales.sales_by_region_month(stg.stg_fact_sales(raw.orders_raw), raw.customers_raw)
     text = sliced._jdf.queryExecution().optimizedPlan().toString()
     assert "_null_key" in text and "xxhash64" in text
+
+
+def test_star_slices_read_only_the_columns_in_use(raw):
+    sliced = sales.sales_by_store_city_month(stg.stg_fact_sales(raw.orders_raw), raw.stores_raw)
+    # Spark cuts the printed schema short.
+    assert ("ReadSchema: struct<order_id:bigint,store_id:bigint,order_timestamp:timestamp_ntz,"
+            "total_order") in plan(sliced)

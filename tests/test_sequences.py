@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.sequences import with_neighbour
+from shelfwise.functions.sequences import with_last_known, with_neighbour
 from shelfwise.operators import history as hist
 from shelfwise.sources.raw import RawTables
 from shelfwise.sources.schemas import CUSTOMERS_RAW
@@ -35,6 +35,17 @@ def test_neighbours_match_window(spark, direction):
     assert sorted_rows(got.select(*want.columns)) == sorted_rows(want)
 
 
+def test_last_known_values_match_a_window(spark):
+    rng = random.Random(12)
+    # Made-up rows: key 0 spans several ranges, most of them without a value.
+    rows = [(0 if rng.random() < 0.7 else rng.randint(1, 9), i or None,
+             rng.choice("abc") if rng.random() < 0.03 else None) for i in range(500)]
+    df = spark.createDataFrame(rows, "k long, t long, v string")
+    got = with_last_known(df, "k", ["t"], "v", "known", num_ranges=9)
+    want = df.withColumn("known", F.last("v", ignorenulls=True).over(Window.partitionBy("k").orderBy("t")))
+    assert sorted_rows(got.select(*want.columns)) == sorted_rows(want)
+
+
 def test_event_history_equals_window_form(spark, data_root):
     customers = RawTables(spark, f"{data_root}/odd").customers_raw
     loaded = customers.filter(F.col("ingestion_date").isNotNull())

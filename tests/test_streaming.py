@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from datetime import datetime
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 
 from shelfwise.plans import streams
 from shelfwise.plans.sql import load_expected_sql
+from shelfwise.sources.schemas import RAW_SCHEMAS
 
 from .compare import assert_same
 
@@ -85,3 +87,39 @@ def test_replayed_batch_changes_nothing(spark, data_root, name):
 def sorted_rows(df):
     return sorted((tuple(r) for r in df.collect()),
                   key=lambda t: tuple((v is None, str(v)) for v in t))
+
+
+@pytest.mark.parametrize("ahead", ["orders_raw", "order_items_raw", "inventory_raw"])
+def test_inventory_health_whichever_stream_runs_ahead(spark, data_root, ahead):
+    source, landing = f"{data_root}/odd", tempfile.mkdtemp(prefix="landing-")
+    pq.write_table(pq.read_table(f"{source}/products_raw.parquet"), f"{landing}/products_raw.parquet")
+    land(source, ahead, landing, [*range(2018, 2028), 9999])
+    others = {"orders_raw", "order_items_raw", "inventory_raw"} - {ahead}
+    for years in ([2025, 2026], [], [*range(2018, 2025), 2027, 9999]):
+        for table in others:
+            land(source, table, landing, years or [2018])
+        result = streams.run_stream_inventory_health(spark, landing)
+    assert_same(result, SQL["inventory_health"], source)
+    assert_same(streams.run_stream_inventory_health(spark, landing), SQL["inventory_health"], source)
+
+
+def test_inventory_health_publishes_only_changed_positions(spark):
+    # Made-up rows: two positions are counted, then one of them sells.
+    landing, at = tempfile.mkdtemp(prefix="landing-"), datetime(2025, 12, 1)
+
+    def arrive(table: str, rows: list[tuple], name: str) -> None:
+        spark.createDataFrame(rows, RAW_SCHEMAS[table]).write.parquet(f"{landing}/{table}-{name}.parquet")
+
+    spark.createDataFrame([], RAW_SCHEMAS["products_raw"]).write.parquet(f"{landing}/products_raw.parquet")
+    arrive("inventory_raw", [(1, 7, 1, at, 50, "IN", "x", at), (2, 8, 1, at, 5, "IN", "x", at)], "a")
+    arrive("order_items_raw", [(1, 10, 7, 9, None, None, "x", at)], "a")
+    arrive("orders_raw", [(11, 1, 1, at, "", "", "", "", None, "x", at)], "a")
+    first = {r.product_id: r.stock_status for r in streams.run_stream_inventory_health(spark, landing).collect()}
+    assert first == {7: "Dead Stock", 8: "Dead Stock"}
+    arrive("orders_raw", [(10, 1, 1, at, "", "", "", "", None, "x", at)], "b")
+    second = {r.product_id: r.units_sold_90d for r in streams.run_stream_inventory_health(spark, landing).collect()}
+    assert second == {7: 9, 8: 0}
+    paths = streams._paths(spark, "inventory_health_2026-01-01", landing)
+    changes = spark.read.parquet(f"{paths.output}/positions")
+    newest = changes.agg({"batch_id": "max"}).first()[0]
+    assert [r.product_id for r in changes.where(f"batch_id = {newest}").collect()] == [7]
