@@ -37,6 +37,9 @@ _SIGNATURE_FIELDS = pa.schema([
     ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("labels", pa.list_(pa.binary()))])
 _RARE_FIELDS = pa.schema([
     ("n_shingles", pa.int64()), ("set_id", pa.int64()), ("rare", pa.list_(pa.int64()))])
+# Ids are looked up in a table of 2**ID_BITS bits, 16 MB, before texts move. More bits
+# spare moving texts in very large tables; the result is the same.
+ID_BITS = 27
 _MULTIPLIERS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -96,28 +99,33 @@ def forest_candidates(nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of node ids that stand near each other in some tree.
 
     Rows are range-partitioned over whole labels, so a crowded region spreads over
-    many tasks; each is compared with the next few rows that share its prefix. A node
-    that shares a prefix with others beyond those few, or perhaps with rows of the next
-    task, is also paired with itself.
+    many tasks. The first few rows that share a prefix are compared with each other, all
+    further ones with the row before them only. A node that was not compared with all
+    others of its prefix, or perhaps not with rows of the next task, is also paired with
+    itself.
     """
     ordered = (nodes.select("node", F.posexplode("labels").alias("tree", "label"))
                .repartitionByRange("tree", "label", "node")
                .sortWithinPartitions("tree", "label", "node"))
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        region, recent, is_first = None, [], True
+        region, recent, crowded = None, [], False
         for batch in batches:
             a, b = [], []
             for node, tree, label in zip(*(batch.column(c).to_pylist()
                                            for c in ("node", "tree", "label"))):
                 prefix = (tree, label[:VALUE_BYTES * LEAST_DEPTH])
                 if prefix != region:
-                    is_first = region is None
-                    region, recent = prefix, []
-                beyond = [recent.pop(0), node] if len(recent) > NEIGHBOURS else [node] * is_first
-                a += [min(node, other) for other in recent] + beyond
-                b += [max(node, other) for other in recent] + beyond
-                recent.append(node)
+                    # A task's first region may have begun in the task before.
+                    crowded, region, recent = region is None, prefix, []
+                elif len(recent) > NEIGHBOURS and not crowded:
+                    crowded = True
+                    a, b = a + recent, b + recent
+                others = recent[-1:] if len(recent) > NEIGHBOURS else recent
+                beyond = [node] * crowded
+                a += [min(node, other) for other in others] + beyond
+                b += [max(node, other) for other in others] + beyond
+                recent = recent[-NEIGHBOURS:] + [node]
             yield _pairs(a, b)
         yield _pairs(recent, recent)
 
@@ -154,11 +162,25 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "labels_a", "labels_b").mapInArrow(agree, "a long, b long, agreeing long"))
 
 
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in ``ids``, and perhaps a few more, without a shuffle.
+
+    Hashed ids set bits in a table of fixed size, which every task gets; a join drops
+    the few documents that share a bit by chance.
+    """
+    slot = f"pmod(xxhash64({{}}), {1 << ID_BITS})"
+    bits = (ids.select(F.expr(slot.format(ids.columns[0])).alias("slot"))
+            .groupBy(F.expr("slot div 32768").alias("part"))
+            .agg(F.expr("bitmap_construct_agg(slot % 32768)").alias("bits")))
+    byte = "cast(conv(hex(substring(bits, cast(slot % 32768 div 8 + 1 AS int), 1)), 16, 10) AS int)"
+    return (docs.withColumn("slot", F.expr(slot.format("doc_id")))
+            .join(F.broadcast(bits), F.expr("slot div 32768 = part"))
+            .where(f"shiftright({byte}, cast(slot % 8 AS int)) & 1 = 1").select(docs.columns))
+
+
 def confirmed_links(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-    # Only texts that have a candidate need to move.
-    docs = docs.join(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(),
-                     "doc_id", "left_semi")
+    docs = texts_of(docs, pairs.select(F.explode(F.array("a", "b"))))
     joined = (pairs.join(docs.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a")
               .join(docs.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b"))
 
@@ -257,7 +279,8 @@ def rare_shingles(docs: DataFrame, size: int, percent: int, levels: np.ndarray)
 
 def rare_pairs(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Candidates for all links between nodes (set_id, node, component) of different components."""
-    rare = rare_shingles(docs, size, percent, shingle_levels(docs, size))
+    rare = rare_shingles(texts_of(docs, nodes.select("node")), size, percent,
+                         shingle_levels(docs, size))
     sets = stored(rare.withColumnsRenamed({"doc_id": "node", "n_shingles": "n"})
                   .join(nodes, ["node", "set_id"]).select("node", "component", "n", "rare"))
     keys = (sets.select("node", "component", "n", F.posexplode("rare").alias("at", "key"))
@@ -315,7 +338,9 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
     others = (likely.join(best, ["a", "b"], "left_anti").join(a, "a").join(b, "b")
               .where("of_a <> of_b").select("a", "b"))
     crowded = grouped.join(pairs.where("a = b").select(F.col("a").alias("node")), "node", "left_semi")
-    more = stored(others.union(rare_pairs(crowded, rows, shingle, percent)).distinct())
+    # Labels are far shorter than texts, so they are compared here too before texts move.
+    rare = likely_pairs(rare_pairs(crowded, rows, shingle, percent), nodes, percent)
+    more = stored(others.union(rare.select("a", "b")).distinct())
     found = components(confirmed_links(more, rows, shingle, percent).union(found.toDF("a", "b")))
     return (signed.select("doc_id", "n_shingles", "set_id")
             .join(nodes.select("set_id", "node"), "set_id", "left")
