@@ -41,13 +41,11 @@ def run_toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
 
 def run_token_round_trip(spark: SparkSession, location: str) -> DataFrame:
     """Digests of every document's tokens and of the text they decode to."""
-    tokenizer = tokens.read_tokenizer()
-    encoded = tokens.encode_texts(read(spark, location, "documents"), tokenizer)
-    keyed = encoded.select(F.struct("doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
-                                    F.sha2("tokens", 256).alias("ids_sha256")).alias("doc_id"),
-                           "tokens")
-    return tokens.decode_tokens(keyed, tokenizer).select(
-        "doc_id.*", F.sha2("text", 256).alias("decoded_sha256"))
+    encoded = tokens.encode_texts(read(spark, location, "documents"), tokens.read_tokenizer(),
+                                  decoded=True)
+    return encoded.select(
+        "doc_id", (F.length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
 def run_secret_scan(spark: SparkSession, location: str) -> DataFrame:

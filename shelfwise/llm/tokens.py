@@ -116,26 +116,33 @@ class ChunkEncoder:
 
 
 TOKEN_FIELDS = pa.schema([("tokens", pa.binary())])
+DECODED_FIELDS = pa.schema([("text", pa.string())])
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id",
-                 text_col: str = "text") -> DataFrame:
+                 text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Encode every whole text exactly as the tokenizer encodes it in one piece.
 
     ``tokenizer`` is the JSON of a byte-level tokenizer. Returns the id and
     ``tokens``, the ids packed as little-endian unsigned 32-bit integers, one row
     per input row. NULL counts as an empty text and gives no tokens; special
-    tokens are not added, but their names in a text are encoded as such.
+    tokens are not added, but their names in a text are encoded as such. With ``decoded``
+    the tokens are also turned back into ``text`` in the same pass, to check the round trip.
     """
+    fields = pa.schema([*TOKEN_FIELDS, *DECODED_FIELDS]) if decoded else TOKEN_FIELDS
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = ChunkEncoder(tokenizer)
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(encoder.encode(batch.column("text")), pa.binary())],
-                names=["doc_id", "tokens"])
+        pieces = token_bytes(tokenizer) if decoded else []
+        # Few rows at a time, as their texts and tokens are held together.
+        for batch in (b.slice(k, 1000) for b in batches for k in range(0, len(b), 1000)):
+            columns = [pa.array(encoder.encode(batch.column("text")), pa.binary())]
+            if decoded:
+                columns.append(_texts(columns[0], pieces))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns],
+                                             names=["doc_id", *fields.names])
 
-    return map_texts(docs, id_col, text_col, encode, TOKEN_FIELDS)
+    return map_texts(docs, id_col, text_col, encode, fields)
 
 
 def byte_symbols() -> dict[str, int]:
@@ -160,7 +167,10 @@ def token_bytes(tokenizer: str) -> list[bytes]:
     return [names.get(i, b"") for i in range(max(names) + 1)]
 
 
-DECODED_FIELDS = pa.schema([("text", pa.string())])
+def _texts(column: pa.Array, pieces: list[bytes]) -> pa.Array:
+    """What packed ids stand for."""
+    return pa.array((b"".join(map(pieces.__getitem__, np.frombuffer(t.as_buffer(), "<u4").tolist()))
+                     .decode("utf-8", "replace") if t.is_valid else "" for t in column), pa.string())
 
 
 def decode_tokens(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id",
@@ -172,12 +182,9 @@ def decode_tokens(encoded: DataFrame, tokenizer: str, id_col: str = "doc_id",
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece = token_bytes(tokenizer).__getitem__
+        pieces = token_bytes(tokenizer)
         for batch in batches:
-            texts = (b"".join(map(piece, np.frombuffer(t.as_buffer(), "<u4").tolist()))
-                     .decode("utf-8", "replace") if t.is_valid else ""
-                     for t in batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+                [batch.column("doc_id"), _texts(batch.column("text"), pieces)], names=["doc_id", "text"])
 
     return map_texts(encoded, id_col, tokens_col, decode, DECODED_FIELDS)
