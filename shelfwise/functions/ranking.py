@@ -16,18 +16,14 @@ to one task. The functions here compute the same buckets in a distributed way:
 Ties on the metric are split by the key, so a metric with few distinct values
 still spreads over all ranges.
 
-For ``n`` rows and ``b`` buckets let ``k = n div b``, ``m = n mod b`` and
-``c = m (k + 1)``. The first ``m`` buckets hold ``k + 1`` rows, the rest ``k``,
-so the bucket is ``(r - 1) div (k + 1) + 1`` when ``r <= c`` and
-``m + (r - c - 1) div k + 1`` otherwise, exactly what ``ntile`` returns.
-
-:func:`sort_key` and :func:`count_cuts_below` serve approximate scoring: a
-few cut points compared against a NULL-free struct key.
+An ``ntile`` bucket needs no more than the positions at which buckets end: the rows
+there are the cut points, and every row is scored by comparing its sort key with them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -132,46 +128,36 @@ def global_positions(df: DataFrame, spec: SortSpec, name: str,
             .drop("_mid", "_part", "_before"))
 
 
-def ranked_positions(df: DataFrame, specs: dict[str, SortSpec],
-                     num_ranges: int | None = None) -> DataFrame:
-    """Add, for each ``name -> spec``, column ``name``: the 1-based position
-    of the row under ``spec``.
-
-    Each ``spec`` should end with a unique key so its order is total; rows
-    that tie completely are numbered in an arbitrary order. Orders are
-    ranked one after another, each reading the previous one's materialized
-    result. ``num_ranges`` fixes the number of ranges; by default Spark uses
-    its shuffle partition count and adaptive execution merges small ranges.
-    """
-    out = df
-    for name, spec in specs.items():
-        out = global_positions(out, spec, name, num_ranges)
-    return out
-
-
-def bucket_of_position(position: Column, total: Column, buckets: int) -> Column:
-    """The ntile bucket (1..buckets) of a 1-based position among ``total`` rows."""
-    b = F.lit(buckets).cast("long")
-    k = F.floor(total / b).cast("long")
-    m = total - k * b
-    c = m * (k + 1)
-    first = F.floor((position - 1) / (k + 1)).cast("long") + 1
-    rest = m + F.floor((position - c - 1) / F.greatest(k, F.lit(1))).cast("long") + 1
-    return F.when(position <= c, first).otherwise(rest).cast("int")
+def bucket_edges(n: int, buckets: int) -> list[int]:
+    """1-based positions of the last row of buckets 1..buckets-1 (ntile sizes)."""
+    q, m = divmod(n, buckets)
+    return [j * q + min(j, m) for j in range(1, buckets) if j * q + min(j, m) > 0]
 
 
 def ntile_scores(df: DataFrame, specs: dict[str, SortSpec], buckets: int = 5,
                  num_ranges: int | None = None) -> DataFrame:
     """Add, for each ``name -> spec``, the exact ``ntile(buckets)`` over the table.
 
-    The order is cut into ranges at every size, so no task sorts the whole table.
+    Only the columns of a ``spec`` are sorted, in ranges at every size, and only the last
+    row of each bucket is read off. All rows are then scored by comparing them with these
+    few, without moving them. ``df`` is read once per order, so it should be stored. Each
+    ``spec`` should end with a unique key; rows that tie completely share a bucket.
     """
-    n = df.count()
-    ranked = ranked_positions(df, specs, num_ranges)
-    total = F.lit(n).cast("long")
-    for name in specs:
-        ranked = ranked.withColumn(name, bucket_of_position(F.col(name), total, buckets))
-    return ranked
+    edges = bucket_edges(df.count(), buckets)
+
+    def cuts(spec: SortSpec) -> list:
+        columns = list(dict.fromkeys(column for column, _ in spec))
+        placed = global_positions(df.select(*columns), spec, "_place", num_ranges)
+        last = placed.where(F.col("_place").isin(edges))
+        return [r[0] for r in last.select(sort_key(last, spec), "_place").orderBy("_place").collect()]
+
+    with ThreadPoolExecutor(max_workers=len(specs)) as pool:
+        found = dict(zip(specs, pool.map(cuts, specs.values())))
+    keys = {name: sort_key(df, spec) for name, spec in specs.items()}
+    types = df.select(*[key.alias(name) for name, key in keys.items()]).schema
+    return df.withColumns({
+        name: count_cuts_below(key, found[name], types[name].dataType) + 1
+        for name, key in keys.items()})
 
 
 def ntile_score(df: DataFrame, spec: SortSpec, name: str, buckets: int = 5,

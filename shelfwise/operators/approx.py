@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import year_month
-from ..functions.ranking import count_cuts_below, sort_key
+from ..functions.ranking import bucket_edges, count_cuts_below, sort_key
 
 
 def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -59,12 +59,6 @@ def top_products_by_units(items: DataFrame, k: int = 100) -> DataFrame:
     return per_product.orderBy(F.col("units").desc(), F.col("product_id").asc()).limit(k)
 
 
-def bucket_edges(n: int, buckets: int) -> list[int]:
-    """1-based positions of the last row of buckets 1..buckets-1 (ntile sizes)."""
-    q, m = divmod(n, buckets)
-    return [j * q + min(j, m) for j in range(1, buckets) if j * q + min(j, m) > 0]
-
-
 SCORES = (("recency_score", "days_since_last_order", True),
           ("frequency_score", "total_orders", False),
           ("monetary_score", "total_spend", False))

@@ -276,7 +276,7 @@ def _segments(spark, location, as_of=PERIOD_CLOSE) -> DataFrame:
 
 def run_quantile_score(spark: SparkSession, location: str) -> DataFrame:
     """Spend quintile (1 = biggest spenders) of every customer."""
-    return (cust.quantile_score(_segments(spark, location), "total_spend")
+    return (cust.quantile_score(stored(_segments(spark, location)), "total_spend")
             .select("customer_id", "score"))
 
 
@@ -290,7 +290,7 @@ def run_customers_rfm(spark: SparkSession, location: str,
 
 def run_customers_rfm_best_high(spark: SparkSession, location: str) -> DataFrame:
     """RFM scores where the best customers score 5, with a fractional mean."""
-    return cust.customers_rfm(_segments(spark, location), best_high=True, fractional=True)
+    return cust.customers_rfm(stored(_segments(spark, location)), best_high=True, fractional=True)
 
 
 def run_segment_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -300,7 +300,7 @@ def run_segment_summary(spark: SparkSession, location: str) -> DataFrame:
 
 def run_rfm_cell_counts(spark: SparkSession, location: str) -> DataFrame:
     """Customers per RFM score cell."""
-    return cust.rfm_cell_counts(cust.customers_rfm(_segments(spark, location)))
+    return cust.rfm_cell_counts(cust.customers_rfm(stored(_segments(spark, location))))
 
 
 def _products_items(spark, location):

@@ -9,15 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.ranking import bucket_of_position, ntile_scores
+from shelfwise.functions.ranking import bucket_edges, ntile_scores
 
 
 @pytest.mark.parametrize("n,buckets", [(1, 5), (4, 5), (7, 5), (40, 3), (41, 10), (200, 5)])
-def test_bucket_formula_matches_ntile(spark, n, buckets):
-    df = spark.range(1, n + 1).withColumn("total", F.lit(n).cast("long"))
-    got = df.select("id", bucket_of_position(F.col("id"), F.col("total"), buckets).alias("b"),
-                    F.ntile(buckets).over(Window.orderBy("id")).alias("want"))
-    assert all(r.b == r.want for r in got.collect())
+def test_bucket_edges_match_ntile(spark, n, buckets):
+    tiles = (spark.range(1, n + 1).select("id", F.ntile(buckets).over(Window.orderBy("id")).alias("b"))
+             .groupBy("b").agg(F.max("id").alias("last")).collect())
+    assert bucket_edges(n, buckets)[:len(tiles)] == sorted(r["last"] for r in tiles)[:buckets - 1]
 
 
 @pytest.mark.parametrize("seed,options", [(1, {"num_ranges": 11}), (2, {"num_ranges": 11}),
