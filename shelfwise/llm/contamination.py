@@ -49,7 +49,8 @@ class SeedTable:
 
     def __init__(self, ids: list[int], texts: list[str], gram: int):
         self.gram, self.ids = gram, np.array(ids, np.int64)
-        hashes, items, places, sizes = [], [], [], []
+        hashes, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        items, places = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for row, grams, first in _grams(pa.array(texts, pa.string()), gram):
             words = np.diff(first)
             sizes.append(words)
@@ -108,7 +109,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, gram: int = 5, lea
     Returns the document's id, ``item_id``, ``n_tiles`` and ``covered`` (the part
     of the item's words in tiles of at least ``gram`` words), for items covered by
     ``least`` or more. Items of fewer words than a gram are too short to tell and
-    never match, nor do NULL texts. A-Z count as a-z. The benchmark is sent to the
+    never match, nor do NULL texts; an empty benchmark gives no rows. Repeated documents
+    and items are each reported. A-Z count as a-z. Other columns play no part. The benchmark is sent to the
     tasks in blocks of at most ``block_bytes`` of text (or one item), each of which
     meets all documents, so its size is bounded whatever the benchmark holds.
     """

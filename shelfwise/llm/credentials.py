@@ -164,11 +164,12 @@ def hide_secrets(docs: DataFrame, ledger: SecretLedger, text_col: str = "text",
 
     Names in an assignment stay, the value goes. All rows and columns are kept.
     """
-    clean = F.col(text_col)
+    clean = F.col("row")[text_col]
     for rule in ledger.rules:
         clean = F.regexp_replace(clean, rule.hides, "$1" + mask)
-    blobs = ledger.findings().select(F.col("blob").alias("_blob")).distinct()
-    held = docs.withColumn("_key", blob_of(docs[text_col])).join(
-        blobs, F.col("_key") == F.col("_blob"), "left")
-    return held.withColumn(text_col, F.when(F.col("_blob").isNotNull(), clean)
-                           .otherwise(F.col(text_col))).drop("_key", "_blob")
+    found = ledger.findings().select("blob").distinct().withColumn("found", F.lit(True))
+    # The row travels as one value, so its columns may have any names.
+    held = docs.select(F.struct(*docs.columns).alias("row"), blob_of(docs[text_col]).alias("blob")).join(
+        found, "blob", "left")
+    return held.select(*(F.when(F.col("found"), clean).otherwise(F.col("row")[c]).alias(c)
+                         if c == text_col else F.col("row")[c].alias(c) for c in docs.columns))
