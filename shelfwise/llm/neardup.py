@@ -309,6 +309,20 @@ def rare_pairs(nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> Da
         f" * {100 + percent} >= (n_a + n_b) * {percent}").select("a", "b")
 
 
+def grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Every node's component; ``links`` lead from nodes to the smallest of their component."""
+    return (nodes.select("set_id", "node").join(links.toDF("node", "component"), "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+
+
+def between_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b, agreeing) of different components, with these as of_a < of_b."""
+    a, b = (groups.select(F.col("node").alias(x), F.col("component").alias(f"c_{x}")) for x in "ab")
+    return (pairs.join(a, "a").join(b, "b").where("c_a <> c_b")
+            .select("a", "b", "agreeing", F.least("c_a", "c_b").alias("of_a"),
+                    F.greatest("c_a", "c_b").alias("of_b")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group documents whose word shingle sets reach a Jaccard similarity of ``percent``.
@@ -328,20 +342,21 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80, id_col
                    .where("node IS NOT NULL"))
     pairs = stored(forest_candidates(nodes))
     likely = stored(likely_pairs(pairs.where("a < b"), nodes, percent))
-    # The best partner of each node joins most of every group. Other pairs matter only
-    # where they would join two groups.
+    # The best partner of each node joins most of every group, the best pair of any two
+    # groups most of what is left. All other pairs matter only where they join groups still.
     best = stored(likely.groupBy("b").agg(F.max_by("a", F.struct("agreeing", "a")).alias("a")).select("a", "b"))
-    found = components(confirmed_links(best, rows, shingle, percent))
-    grouped = stored(nodes.select("set_id", "node").join(found, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")))
-    a, b = (grouped.select(F.col("node").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab")
-    others = (likely.join(best, ["a", "b"], "left_anti").join(a, "a").join(b, "b")
-              .where("of_a <> of_b").select("a", "b"))
-    crowded = grouped.join(pairs.where("a = b").select(F.col("a").alias("node")), "node", "left_semi")
+    links = components(confirmed_links(best, rows, shingle, percent)).toDF("a", "b")
+    others = stored(between_groups(likely, grouped(nodes, links)))
+    best = stored(others.groupBy("of_a", "of_b").agg(
+        F.max_by(F.struct("a", "b"), F.struct("agreeing", "a", "b")).alias("pair")).select("pair.*"))
+    links = components(confirmed_links(best, rows, shingle, percent).union(links)).toDF("a", "b")
+    groups = stored(grouped(nodes, links))
+    crowded = groups.join(pairs.where("a = b").select(F.col("a").alias("node")), "node", "left_semi")
     # Labels are far shorter than texts, so they are compared here too before texts move.
     rare = likely_pairs(rare_pairs(crowded, rows, shingle, percent), nodes, percent)
-    more = stored(others.union(rare.select("a", "b")).distinct())
-    found = components(confirmed_links(more, rows, shingle, percent).union(found.toDF("a", "b")))
+    more = stored(between_groups(others.select("a", "b", "agreeing"), groups).select("a", "b")
+                  .join(best, ["a", "b"], "left_anti").union(rare.select("a", "b")).distinct())
+    found = components(confirmed_links(more, rows, shingle, percent).union(links))
     return (signed.select("doc_id", "n_shingles", "set_id")
             .join(nodes.select("set_id", "node"), "set_id", "left")
             .withColumn("node", F.when(F.col("n_shingles") > 0, F.col("node")))
