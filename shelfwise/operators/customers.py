@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_literal
@@ -102,3 +102,24 @@ def rfm_cell_counts(rfm: DataFrame) -> DataFrame:
     """Customers per (recency, frequency, monetary) score cell."""
     return (rfm.groupBy("recency_score", "frequency_score", "monetary_score")
             .agg(F.count(F.lit(1)).alias("customers")))
+
+
+def cohort_retention(sales: DataFrame) -> DataFrame:
+    """How many customers of each first-order month order again in each later month.
+
+    One row per cohort and month in which any of its customers ordered. Each customer is
+    folded into the set of months with an order, whose size the calendar bounds, so orders
+    are combined before they move and no table is joined with itself. Rows without a
+    customer or a date are left out.
+    """
+    months = (sales.where("customer_id IS NOT NULL AND order_date IS NOT NULL")
+              .groupBy("customer_id")
+              .agg(F.collect_set(F.trunc("order_date", "month")).alias("months")))
+    active = (months.select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month"))
+              .groupBy("cohort_month", "month").agg(F.count("*").alias("active_customers")))
+    since = ((F.year("month") - F.year("cohort_month")) * 12
+             + F.month("month") - F.month("cohort_month")).cast("int")
+    # All customers of a cohort order in its first month, so no month has more.
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return active.select("cohort_month", since.alias("months_since"), size.alias("cohort_size"),
+                         "active_customers", (F.col("active_customers") / size).alias("retention"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import date_literal, latest_per_key
+from ..functions.sequences import with_last_known, with_neighbour
 
 DEAD_STOCK = "Dead Stock"
 NO_RECENT_SALES = "No Recent Sales"
@@ -177,3 +178,37 @@ def stock_transfer_plan(balance: DataFrame) -> DataFrame:
                         F.last("giver", ignorenulls=True).over(places).alias("from_store_id"),
                         F.last("taker", ignorenulls=True).over(places).alias("to_store_id"),
                         (end - F.col("at")).alias("units"))
+
+
+def stock_shrinkage(inventory: DataFrame, items: DataFrame, orders: DataFrame,
+                    num_ranges: int | None = None) -> DataFrame:
+    """What sales don't explain of the change between successive counts of a position.
+
+    ``unexplained`` is negative where stock was lost and positive where goods came in.
+    ``orders`` holds one row per order id. Each sale is given the last count before it by
+    sorting both together, so sales and counts are never compared pairwise and a busy
+    position spreads over tasks. Of several counts at one instant that with the greatest event
+    id stands. Counts and sales without a product, store or time are left out.
+    """
+    position = F.struct("product_id", "store_id").alias("position")
+    whole = inventory.dropna(subset=["product_id", "store_id", "inventory_date", "stock_level"])
+    counts = latest_per_key(
+        whole.select(position, F.col("inventory_date").alias("at"), "inventory_event_id", "stock_level"),
+        ["position", "at"], [F.col(c).desc_nulls_last() for c in ("inventory_event_id", "stock_level")])
+    counts = counts.select("position", "at", F.col("stock_level").cast("bigint").alias("stock"))
+    sales = (items.select("order_id", "product_id", "quantity")
+             .join(orders.select("order_id", "store_id", F.col("order_timestamp").alias("at")), "order_id")
+             .dropna(subset=["product_id", "store_id", "at"])
+             .groupBy(position, "at").agg(F.sum("quantity").alias("units")))
+    # Sales at the time of a count sort before it, as they belong to the time up to it.
+    events = sales.withColumn("is_count", F.lit(False)).unionByName(
+        counts.select("position", "at", F.lit(True).alias("is_count"), F.col("at").alias("counted")),
+        allowMissingColumns=True)
+    sold = (with_last_known(events, "position", ["at", "is_count"], "counted", "prev_at", num_ranges)
+            .where("NOT is_count AND prev_at IS NOT NULL")
+            .groupBy("position", "prev_at").agg(F.sum("units").alias("units")))
+    steps = with_neighbour(counts, "position", ["at"], ["at", "stock"], num_ranges=num_ranges).where("prev_exists")
+    change, units = F.col("stock") - F.col("prev_stock"), F.coalesce("units", F.lit(0))
+    return (steps.join(sold, ["position", "prev_at"], "left")
+            .select("position.*", F.col("at").alias("counted_at"), F.col("prev_at").alias("previous_at"),
+                    change.alias("stock_change"), units.alias("units_sold"), (change + units).alias("unexplained")))

@@ -9,6 +9,9 @@ from ..functions.columns import latest_per_key, net_line_amount, year_month
 from ..functions.joins import left_join_on_key
 from ..functions.ranking import global_positions
 from ..functions.sequences import with_last_known
+from ..functions.states import carried_totals
+from .inventory import latest_reading_order
+from .maintenance import latest_by_key
 
 
 def _sales_measures(amount: str = "total_order_amount", order: str = "order_id"):
@@ -228,3 +231,62 @@ def product_margin_month(items: DataFrame, orders: DataFrame, products_raw: Data
     return sums.select("product_id", "year", "month", "revenue", "cost",
                        (F.col("revenue") - F.col("cost")).cast("decimal(38,2)").alias("margin"),
                        "lines_left_out")
+
+
+def monthly_sales_revisions(sales: DataFrame) -> DataFrame:
+    """Each month's sales as they were known at the end of every month of loading.
+
+    ``sales`` keeps its load time. An order counts in the month of its date, with the row
+    loaded last by then, so late and corrected orders change earlier months' figures.
+    ``change`` is the difference to what was known a month of loading before. Orders without
+    a date form a NULL month. Rows without an order id or a load time are left out.
+    """
+    loaded = (sales.where("order_id IS NOT NULL AND ingestion_date IS NOT NULL")
+              .withColumn("known_month", F.trunc(F.col("ingestion_date").cast("date"), "month"))
+              .withColumn("state", F.struct("order_id", "known_month")))
+    states = latest_by_key(loaded, "state").select(
+        "order_id", "known_month", F.trunc("order_date", "month").alias("sales_month"), "total_order_amount")
+    known = carried_totals(states, ["order_id"], "known_month", ["sales_month"], "total_order_amount")
+    total = F.col("total").cast("decimal(22,2)")
+    in_order = Window.partitionBy("sales_month").orderBy("number")
+    follows = F.lag("number").over(in_order) == F.col("number") - 1
+    return known.select("sales_month", "known_month", F.col("keys").alias("orders"),
+                        total.alias("total_sales"),
+                        F.when(follows, total - F.lag(total).over(in_order)).cast("decimal(23,2)")
+                        .alias("change"))
+
+
+def _folded(column: str) -> F.Column:
+    return F.lower(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""))
+
+
+def sales_and_stock_by_category_city(items: DataFrame, orders: DataFrame, readings: DataFrame,
+                                     products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Monthly sales beside closing stock, per product category and store city.
+
+    Both facts are summed by the same attributes before they meet, so neither multiplies
+    the other. Where an id has several rows, its greatest non-NULL value counts. Stock is what
+    the newest reading of each product and store up to month end says, however old; months
+    without any reading have none. A category, city or date that is unknown is NULL.
+    Months with stock only have 0 units and a net amount of 0.
+    """
+    category = products.groupBy("product_id").agg(F.max(_folded("category")).alias("category"))
+    city = stores.groupBy("store_id").agg(F.max(_folded("city")).alias("city"))
+    placed = orders.groupBy("order_id").agg(F.trunc(F.max("order_date"), "month").alias("month"),
+                                            F.max("store_id").alias("store_id"))
+    keys = ["category", "city", "month"]
+    lines = items.select("order_id", "product_id", "quantity", net_line_amount().alias("net"))
+    sold = star_slice(lines, [(placed, "order_id"), (category, "product_id"), (city, "store_id")], keys,
+                      [F.sum("quantity").alias("units_sold"), F.sum("net").alias("net_amount")])
+    counted = (readings.dropna(subset=["product_id", "store_id", "inventory_date", "stock_level"])
+               .withColumn("month", F.trunc("inventory_date", "month")))
+    newest = latest_per_key(counted, ["product_id", "store_id", "month"], latest_reading_order())
+    levels = left_join_on_key(left_join_on_key(
+        newest.select("product_id", "store_id", "month", "stock_level"), category, "product_id"), city, "store_id")
+    stock = carried_totals(levels, ["product_id", "store_id"], "month", ["category", "city"], "stock_level")
+    both = sold.unionByName(stock.select(*keys, F.col("total").alias("closing_stock")),
+                            allowMissingColumns=True)
+    return both.groupBy(*keys).agg(
+        F.coalesce(F.sum("units_sold"), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(F.sum("net_amount"), F.lit(0)).cast("decimal(38,2)").alias("net_amount"),
+        F.sum("closing_stock").cast("bigint").alias("closing_stock"))

@@ -19,6 +19,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import baskets
 from ..operators import customers as cust
 from ..operators import inventory as inv
 from ..operators import quality as qa
@@ -380,8 +381,40 @@ def run_stock_transfer_plan(spark: SparkSession, location: str,
 def run_product_margin_month(spark: SparkSession, location: str) -> DataFrame:
     """Revenue, cost and margin per product and month, at the cost known at order time."""
     raw = RawTables(spark, location)
-    orders = latest_by_key(stg.stg_fact_sales(raw.orders_raw, keep_load_time=True), "order_id")
-    return sales.product_margin_month(raw.order_items_raw, orders, raw.products_raw)
+    return sales.product_margin_month(raw.order_items_raw, _current_orders(raw), raw.products_raw)
+
+
+def _current_orders(raw: RawTables) -> DataFrame:
+    return latest_by_key(stg.stg_fact_sales(raw.orders_raw, keep_load_time=True), "order_id")
+
+
+def run_stock_shrinkage(spark: SparkSession, location: str) -> DataFrame:
+    """Stock changes between successive counts that sales don't explain."""
+    raw = RawTables(spark, location)
+    return inv.stock_shrinkage(raw.inventory_raw, raw.order_items_raw, _current_orders(raw))
+
+
+def run_products_bought_together(spark: SparkSession, location: str) -> DataFrame:
+    """How often any two products share an order, against chance."""
+    return baskets.products_bought_together(RawTables(spark, location).order_items_raw)
+
+
+def run_cohort_retention(spark: SparkSession, location: str) -> DataFrame:
+    """Share of each first-order month's customers who order in each later month."""
+    return cust.cohort_retention(stg.stg_fact_sales(RawTables(spark, location).orders_raw))
+
+
+def run_monthly_sales_revisions(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly sales as known at the end of each month of loading."""
+    return sales.monthly_sales_revisions(
+        stg.stg_fact_sales(RawTables(spark, location).orders_raw, keep_load_time=True))
+
+
+def run_sales_and_stock_by_category_city(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly sales and closing stock per category and city, from the stored star."""
+    return sales.sales_and_stock_by_category_city(
+        *[store(spark, location) for store in (run_dim_order_items, run_fact_sales, run_fact_inventory,
+                                               run_dim_products, run_dim_stores)])
 
 
 def run_order_totals(spark: SparkSession, location: str) -> DataFrame:
