@@ -2,7 +2,7 @@
 
 They trade exactness for plans without a global sort: sketches that merge
 map-side (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles), and cut points taken from a sample of bounded size.
+quantiles and cut points).
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import year_month
-from ..functions.ranking import bucket_edges, count_cuts_below, sort_key
+from ..functions.ranking import bucket_edges, count_cuts_below
 
 
 def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -64,34 +64,58 @@ SCORES = (("recency_score", "days_since_last_order", True),
           ("monetary_score", "total_spend", False))
 
 
-def approx_customers_rfm(segments: DataFrame, buckets: int = 5, key: str = "customer_id",
-                         sample_rows: int = 200_000, seed: int = 17) -> DataFrame:
-    """RFM scores (1 = best) from sampled cut points; no global sort or window.
-
-    Recency sorts days ascending (NULL last), frequency and monetary sort
-    descending (NULL first), ties by the lower key. One sample of about
-    ``sample_rows`` rows (all three sort keys) is sorted on the driver; the
-    bucket edges are read off it, and each row's score is the number of
-    edges it sorts after, plus one: a map over the table with no shuffle.
-    Only rows near an edge can land one bucket off; with at most
-    ``sample_rows`` customers the scores are exact.
+def _score_keys(key: str) -> dict[str, Column]:
+    """Per score, (value, id) in the order of its ranking; NULL ranks as the largest value."""
+    last = F.coalesce(F.col(key).cast("bigint"), F.lit(2 ** 63 - 1)).alias("id")
+    keys = {}
+    for name, column, ascending in SCORES:
+        value = F.col(column).cast("double") * (1 if ascending else -1)
+        worst = float("inf") if ascending else float("-inf")
+        keys[name] = F.struct(F.coalesce(value, F.lit(worst)).alias("value"), last)
+    return keys
+
+
+def _cut_points(ranked: DataFrame, names: Sequence[str], buckets: int, accuracy: int) -> dict[str, list]:
+    """Where the buckets end, as (value, id), from summaries that merge before they move.
+
+    Many customers share a value, such as one order. So the value at each edge is found
+    first, and then, among the rows with that value, the id at the edge.
     """
-    n = segments.count()
-    keys = {name: sort_key(segments, [(column, ascending), (key, True)])
-            for name, column, ascending in SCORES}
-    sampled = segments.select(*[k.alias(name) for name, k in keys.items()])
-    if sample_rows < n:
-        sampled = sampled.sample(fraction=sample_rows / n, seed=seed)
-    sample = sampled.collect()
+    n = ranked.count()
     positions = bucket_edges(n, buckets)
-    key_types = {f.name: f.dataType for f in sampled.schema.fields}
-    scored = segments
-    for name, key_col in keys.items():
-        ordered = sorted(r[name] for r in sample)
-        s = len(ordered)
-        edges = ([ordered[min(s - 1, max(0, round(p * s / n) - 1))] for p in positions]
-                 if s else [])
-        scored = scored.withColumn(
-            name, (count_cuts_below(key_col, edges, key_types[name]) + 1).cast("int"))
+    if not positions:
+        return {name: [] for name in names}
+    shares = [p / n for p in positions]
+    values = ranked.agg(*[F.percentile_approx(f"{name}.value", shares, accuracy).alias(name)
+                          for name in names]).first()
+    edges = [(name, i, values[name][i]) for name in names for i in range(len(positions))]
+    sizes = ranked.agg(*[size for name, _, value in edges for size in (
+        F.count_if(F.col(f"{name}.value") < value), F.count_if(F.col(f"{name}.value") == value))]).first()
+    within = [min(1.0, max(0.0, (positions[i] - sizes[2 * at]) / sizes[2 * at + 1]))
+              for at, (_, i, _) in enumerate(edges)]
+    ids = ranked.agg(*[
+        F.percentile_approx(F.when(F.col(f"{name}.value") == value, F.col(f"{name}.id")), share, accuracy)
+        for (name, _, value), share in zip(edges, within)]).first()
+    return {name: sorted((value, ids[at]) for at, (of, _, value) in enumerate(edges) if of == name)
+            for name in names}
+
+
+def approx_customers_rfm(segments: DataFrame, buckets: int = 5, key: str = "customer_id",
+                         accuracy: int = 10_000) -> DataFrame:
+    """RFM scores (1 = best) from approximate cut points; no global sort or window.
+
+    Recency sorts days ascending (NULL last), frequency and monetary sort descending
+    (NULL first), ties by the lower key. Cut points come from quantile summaries of all
+    customers, of which only the few edges reach the driver. Each row's score is the number
+    of edges it sorts after, plus one: a map over the table with no shuffle. Edges are off by at
+    most about ``2 / accuracy`` of all positions, so only rows near one can land one bucket
+    off. ``segments`` is read several times, so it should be stored.
+    """
+    keys = _score_keys(key)
+    ranked = segments.select(*[k.alias(name) for name, k in keys.items()])
+    cuts = _cut_points(ranked, list(keys), buckets, accuracy)
+    scored = segments.withColumns({
+        name: (count_cuts_below(k, cuts[name], ranked.schema[name].dataType) + 1).cast("int")
+        for name, k in keys.items()})
     total = F.col("recency_score") + F.col("frequency_score") + F.col("monetary_score")
     return scored.withColumn("rfm", F.floor(total / F.lit(3)).cast("int"))

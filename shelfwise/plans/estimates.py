@@ -36,6 +36,6 @@ def run_approx_top_products(spark: SparkSession, location: str) -> DataFrame:
 
 def run_approx_customers_rfm(spark: SparkSession, location: str,
                              as_of: date = PERIOD_CLOSE) -> DataFrame:
-    """RFM scores from sampled cut points over the stored segmentation."""
+    """RFM scores from approximate cut points over the stored segmentation."""
     segments = stored(cust.customers_segmentation(_fact(spark, location), as_of))
     return approx.approx_customers_rfm(segments)

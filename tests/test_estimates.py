@@ -54,12 +54,12 @@ def test_top_products_exact(spark, data_root):
     assert got == want
 
 
-@pytest.mark.parametrize("sample_rows,tolerance", [(200_000, 0.0), (4_000, 0.03)])
-def test_approx_rfm_within_allowed_positions(fact, sample_rows, tolerance):
+@pytest.mark.parametrize("accuracy,tolerance", [(1_000_000, 0.0), (10_000, 0.001), (100, 0.03)])
+def test_approx_rfm_within_allowed_positions(fact, accuracy, tolerance):
     segments = cust.customers_segmentation(fact, "2026-01-01").cache()
     n = segments.count()
     got = {r.customer_id: r for r in approx.approx_customers_rfm(
-        segments, sample_rows=sample_rows).collect()}
+        segments, accuracy=accuracy).collect()}
     d = math.floor(tolerance * n)
     q, m = divmod(n, 5)
 
@@ -76,3 +76,9 @@ def test_approx_rfm_within_allowed_positions(fact, sample_rows, tolerance):
             assert low <= got[r.customer_id][name] <= high, (name, r)
     for r in got.values():
         assert r.rfm == (r.recency_score + r.frequency_score + r.monetary_score) // 3
+
+
+def test_approx_rfm_of_few_customers(fact):
+    segments = cust.customers_segmentation(fact, "2026-01-01")
+    assert approx.approx_customers_rfm(segments.limit(0)).isEmpty()
+    assert [r.rfm for r in approx.approx_customers_rfm(segments.limit(1).cache()).collect()] == [1]
