@@ -53,3 +53,15 @@ def test_longest_previous_factors():
             lengths = [next((n for n in range(len(values) - i) if values[j + n] != values[i + n]),
                             len(values) - i) for j in range(i)]
             assert longest[i] == max(lengths, default=0)
+
+
+@pytest.mark.parametrize("least", [1, 3, 4])
+def test_previous_factors_of_a_least_length(least):
+    draw = random.Random(3)
+    for _ in range(50):
+        values = np.array(draw.choices([1, 2, 2**50], k=draw.randint(1, 40)))
+        everything, _ = suffixes.longest_previous_factors(values, 64)
+        longest, source = suffixes.longest_previous_factors(values, 64, least=least)
+        assert longest.tolist() == [n if n >= least else 0 for n in everything]
+        for i, (n, j) in enumerate(zip(longest, source)):
+            assert (j == -1) if n == 0 else (j < i and (values[j:j + n] == values[i:i + n]).all())
